@@ -40,7 +40,7 @@ from matchup.functions import (
 )
 from matchup.operators.dedup import drop_incomplete, smallest_per_key
 from matchup.operators.sides import additive_summary, attribute, roll_up, unpivot_sides
-from matchup.session import tune_session
+from matchup.session import ensure_checkpoint_dir, tune_session
 from matchup.sources.raw import RawTables
 
 SIDES = ("home", "away")
@@ -332,24 +332,44 @@ def career_difference(conditional: DataFrame, baseline: DataFrame, keys: list[st
 class League:
     """Every stage of the jobs over one folder of raw tables, built lazily once.
 
-    ``games_filter`` optionally restricts the supported games before any
-    statistics are computed (for example to regular-season and playoff games);
-    cleaning and the support filter always see every game.
+    ``game_ids`` optionally restricts the raw game reports to a set of games
+    (a season being refreshed, for example). With ``keep_stages`` the clean
+    and enriched games are checkpointed to the shared checkpoint folder the
+    first time they are used, so a job that writes several outputs from them
+    reads the raw tables once and restarts from the checkpoint, not the raw
+    files, when an executor is lost.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, raw: RawTables | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, raw: RawTables | None = None,
+                 game_ids: DataFrame | None = None, keep_stages: bool = False):
         self.spark = spark
         tune_session(spark)
         self.raw = raw or RawTables(spark, data_dir)
+        self.game_ids = game_ids
+        self.keep_stages = keep_stages
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        if not self.keep_stages:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # -- ingest ------------------------------------------------------------
+    @cached_property
+    def reports(self) -> DataFrame:
+        """Raw game reports, restricted to ``game_ids`` when given."""
+        ls = self.raw.line_score
+        if self.game_ids is None:
+            return ls
+        return ls.join(self.game_ids.select("game_id"), "game_id", "left_semi").select(*ls.columns)
+
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_games(self.raw.line_score, self.raw.game_summary)
+        return self._stage(clean_games(self.reports, self.raw.game_summary))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_games(self.clean, self.raw.game, self.raw.officials)
+        return self._stage(enrich_games(self.clean, self.raw.game, self.raw.officials))
 
     @cached_property
     def roster_counts(self) -> DataFrame:
