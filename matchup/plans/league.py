@@ -128,9 +128,13 @@ def summary_seasons(game_summary: DataFrame) -> DataFrame:
             .select("game_id", "season").distinct())
 
 
-def clean_reports(line_score: DataFrame, game_summary: DataFrame) -> DataFrame:
-    """Valid reports with their season, the year as an integer, before choosing one per game."""
+def clean_reports(line_score: DataFrame, game_summary: DataFrame, extra=()) -> DataFrame:
+    """Valid reports with their season, the year as an integer, before choosing one per game.
+
+    ``extra`` columns of ``line_score`` are carried along unchanged.
+    """
     kept = [c for c in CLEAN_COLUMNS if c not in ("season", "result", "homeresult", "awayresult")]
+    kept += list(extra)
     valid = (line_score.where(report_is_valid())
              .withColumn("game_date_est", F.year("game_date_est"))
              .select(*kept))
