@@ -1,4 +1,4 @@
-"""Reference SQL for the statistics chain, written independently of the Spark plans.
+"""Expected results of the statistics chain as DuckDB SQL, written independently of the Spark plans.
 
 Each constant is one DuckDB query over the raw tables registered as views
 under their own names (``line_score``, ``game_summary``, ``game``,

@@ -37,6 +37,7 @@ from matchup.plans.league import (
     career_difference,
 )
 from matchup.session import ensure_checkpoint_dir, join_path, work_dir
+from matchup.sources.raw import RawTables
 from matchup.sources.stage import read_stage, write_stage
 
 INGEST_TABLES = ("game_write", "ref_write", "player_write", "gbr_write")
@@ -196,10 +197,14 @@ def write_game_table(games: DataFrame, path: str) -> None:
     write_stage(games.repartitionByRange("season", "game_id"), path, partition_by=["season"])
 
 
-def ingest(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Run the ingest job from ``raw_dir`` into ``out_dir``; returns (table_name, rows)."""
+def ingest(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Run the ingest job from ``raw_dir`` into ``out_dir``; returns (table_name, rows).
+
+    ``fmt`` is ``parquet`` (``<table>.parquet``) or ``csv`` (headed ``<table>.csv``
+    files, read as text and cast by name to the declared types).
+    """
     ensure_checkpoint_dir(spark)
-    league = League(spark, raw_dir, keep_stages=True)
+    league = League(spark, raw_dir, raw=RawTables(spark, raw_dir, fmt), keep_stages=True)
     game_path = join_path(out_dir, "game_write")
     write_game_table(league.supported, game_path)
     write_stage(league.officials_dim, join_path(out_dir, "ref_write"))

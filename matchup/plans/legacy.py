@@ -1,6 +1,7 @@
-"""Legacy mode: the career statistics exactly as the original analysis computed them.
+"""Legacy arithmetic: the career statistics computed by the rules of the legacy tables.
 
-These jobs exist for parity checks against earlier outputs, defects included:
+These jobs let tables written under the legacy rules be compared with new
+runs, row for row. The legacy rules, defects included, are:
 
 (a) repeated box-score rows are kept, so such a game counts once per copy,
     also toward support; support counts only rosters seen home and away;
@@ -232,30 +233,30 @@ class LegacyLeague:
 
 
 def org_career_stats_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """org_stats with the original arithmetic, defects included."""
+    """org_stats with the legacy arithmetic, defects included."""
     return LegacyLeague(spark, data_dir).org_stats
 
 
 def player_career_stats_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """player_stats with the original arithmetic, defects included."""
+    """player_stats with the legacy arithmetic, defects included."""
     return LegacyLeague(spark, data_dir).player_stats
 
 
 def official_org_stats_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ref_org with the original arithmetic, referees grouped by display name."""
+    """ref_org with the legacy arithmetic, referees grouped by display name."""
     return LegacyLeague(spark, data_dir).official_org_stats
 
 
 def official_player_stats_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ref_player with the original arithmetic, referees grouped by display name."""
+    """ref_player with the legacy arithmetic, referees grouped by display name."""
     return LegacyLeague(spark, data_dir).official_player_stats
 
 
 def official_org_diff_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """org_diff with the original arithmetic, defects included."""
+    """org_diff with the legacy arithmetic, defects included."""
     return LegacyLeague(spark, data_dir).org_diff
 
 
 def official_player_diff_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """player_diff with the original arithmetic, defects included."""
+    """player_diff with the legacy arithmetic, defects included."""
     return LegacyLeague(spark, data_dir).player_diff

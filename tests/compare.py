@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference queries."""
+"""Helpers for comparing Spark results with DuckDB queries of the expected results."""
 
 from __future__ import annotations
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from matchup.plans import core
-from matchup.plans import reference_sql as sql
+from matchup.plans import expected_sql as sql
 from tests.compare import diff_results, duck_connection
 
 CASES = {

@@ -85,3 +85,17 @@ def test_upsert_replaces_by_key(spark, scratch_dir):
     assert sorted(os.listdir(os.path.join(table, "season=2001"))) == before
     again = maintenance.upsert_games(spark, table, updates).toPandas()
     assert len(again) == 4
+
+
+def test_ingest_reads_csv_by_column_name(spark, small_dir, scratch_dir):
+    raw_csv = os.path.join(scratch_dir, "raw")
+    for name in ("line_score", "game_summary", "game", "officials", "all_seasons"):
+        df = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        # Columns in reverse order and one extra column: binding is by name.
+        df = df.select(*reversed(df.columns)).withColumn("extra_column", F.lit("x"))
+        df.write.option("header", True).csv(os.path.join(raw_csv, f"{name}.csv"))
+    out = os.path.join(scratch_dir, "out")
+    counts = {r["table_name"]: r["rows"] for r in jobs.ingest(spark, raw_csv, out, fmt="csv").collect()}
+    games = maintenance.read_games(spark, os.path.join(out, "game_write"))
+    assert counts["game_write"] == games.count()
+    assert same_rows(games, core.supported_games(spark, small_dir))
