@@ -35,6 +35,7 @@ from matchup.plans.league import (
     SIDES,
     League,
     career_difference,
+    crews_from_text,
 )
 from matchup.session import ensure_checkpoint_dir, join_path, work_dir
 from matchup.sources.raw import RawTables
@@ -122,17 +123,6 @@ def summary_from_sides(side_summary: DataFrame) -> DataFrame:
 # Reading the ingest tables back
 # ---------------------------------------------------------------------------
 
-def crews_from_text(games: DataFrame, dimension: DataFrame) -> DataFrame:
-    """One row per game and referee from the comma-separated crew of each game row."""
-    names = dimension.select("official_id",
-                             F.concat_ws(" ", "first_name", "last_name").alias("official_name"))
-    rows = games.select("game_id", "season", "rosterhome", "rosteraway",
-                        F.explode(F.split("official_id", ",")).alias("_id"))
-    rows = rows.where(F.length("_id") > 0).withColumn("official_id", F.col("_id").cast("bigint"))
-    return (rows.drop("_id").distinct().join(names, "official_id", "inner")
-            .select("game_id", "official_id", "official_name", "season", "rosterhome", "rosteraway"))
-
-
 class StagedLeague(League):
     """The statistics chain over the four tables written by ``ingest``."""
 

@@ -241,6 +241,21 @@ def game_officials(games: DataFrame, officials: DataFrame, dimension: DataFrame)
                        "rosterhome", "rosteraway")
 
 
+def crews_from_text(games: DataFrame, dimension: DataFrame) -> DataFrame:
+    """One row per game and referee, from the comma-separated crew of each game row.
+
+    The crew text holds the game's distinct referee ids, so this gives the
+    same rows as ``game_officials`` without another scan of the assignments.
+    """
+    names = dimension.select("official_id",
+                             full_name("first_name", "last_name").alias("official_name"))
+    rows = games.select("game_id", "season", "rosterhome", "rosteraway",
+                        F.explode(F.split("official_id", ",")).alias("_id"))
+    rows = rows.where(F.length("_id") > 0).withColumn("official_id", F.col("_id").cast("bigint"))
+    return (rows.drop("_id").distinct().join(names, "official_id", "inner")
+            .select("game_id", "official_id", "official_name", "season", "rosterhome", "rosteraway"))
+
+
 # ---------------------------------------------------------------------------
 # Summaries
 # ---------------------------------------------------------------------------
@@ -337,15 +352,17 @@ class League:
     """Every stage of the jobs over one folder of raw tables, built lazily once.
 
     ``game_ids`` optionally restricts the raw game reports to a set of games
-    (a season being refreshed, for example). With ``keep_stages`` the clean
-    and enriched games are checkpointed to the shared checkpoint folder the
-    first time they are used, so a job that writes several outputs from them
-    reads the raw tables once and restarts from the checkpoint, not the raw
-    files, when an executor is lost.
+    (a season being refreshed, for example). With ``keep_stages`` (the
+    default) the clean, enriched and supported games and the crews are
+    checkpointed to the shared checkpoint folder the first time they are
+    used. Statistics branch from these stages many times (support, sides,
+    crews, baselines); reading one materialized copy keeps every raw table
+    to a single scan per job, instead of one per branch, and a lost executor
+    recomputes from the checkpoint rather than from the raw files.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, raw: RawTables | None = None,
-                 game_ids: DataFrame | None = None, keep_stages: bool = False):
+                 game_ids: DataFrame | None = None, keep_stages: bool = True):
         self.spark = spark
         tune_session(spark)
         self.raw = raw or RawTables(spark, data_dir)
@@ -382,7 +399,7 @@ class League:
     @cached_property
     def supported(self) -> DataFrame:
         ids = supported_game_ids(self.enriched, self.roster_counts, ROSTER_MIN_GAMES)
-        return self.enriched.join(ids, "game_id", "left_semi").select(*GAME_COLUMNS)
+        return self._stage(self.enriched.join(ids, "game_id", "left_semi").select(*GAME_COLUMNS))
 
     @cached_property
     def officials_dim(self) -> DataFrame:
@@ -394,7 +411,7 @@ class League:
 
     @cached_property
     def crews(self) -> DataFrame:
-        return game_officials(self.supported, self.raw.officials, self.officials_dim)
+        return self._stage(crews_from_text(self.supported, self.officials_dim))
 
     # -- statistics ------------------------------------------------------------
     @property

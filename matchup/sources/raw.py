@@ -85,12 +85,15 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 
 def _bind(df: DataFrame, name: str, lenient: bool) -> DataFrame:
-    present = set(df.columns)
+    present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     exprs = []
     for col, typ in RAW_SCHEMAS[name]:
         if col in present:
             c = F.col(f"`{col}`")
-            exprs.append((c.try_cast(typ) if lenient else c.cast(typ)).alias(col))
+            if present[col] == typ:
+                exprs.append(c)
+            else:
+                exprs.append((c.try_cast(typ) if lenient else c.cast(typ)).alias(col))
         else:
             exprs.append(F.lit(None).cast(typ).alias(col))
     return df.select(*exprs)
@@ -114,14 +117,19 @@ class RawTables:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
-        if self.fmt == "csv":
-            return read_raw_csv(self.spark, self.path(name), name)
-        return read_raw(self.spark, self.path(name), name)
+        """The bound table; listed and bound once per instance, as every job reuses it."""
+        if name not in self._tables:
+            if self.fmt == "csv":
+                self._tables[name] = read_raw_csv(self.spark, self.path(name), name)
+            else:
+                self._tables[name] = read_raw(self.spark, self.path(name), name)
+        return self._tables[name]
 
     @property
     def line_score(self) -> DataFrame:
