@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup.session import ensure_checkpoint_dir
+from matchup.session import ensure_checkpoint_dir, materialize
 
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -41,17 +41,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     ensure_checkpoint_dir(vertices.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint(eager=True))
+            .distinct().transform(materialize))
     ids = (vertices.select(F.col(vertex).alias("v"))
            .unionByName(both.select(F.col("src").alias("v"))).distinct())
-    labels = ids.select("v", F.col("v").alias("lab")).checkpoint(eager=True)
+    labels = ids.select("v", F.col("v").alias("lab")).transform(materialize)
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("v", "dst"), "dst", "inner")
                    .groupBy(F.col("src").alias("v")).agg(F.min("lab").alias("offer")))
         updated = (labels.join(offered, "v", "left")
                    .select("v", F.least("lab", F.coalesce("offer", "lab")).alias("lab"),
                            (F.coalesce(F.col("offer") < F.col("lab"), F.lit(False))).alias("moved"))
-                   .checkpoint(eager=True))
+                   .transform(materialize))
         moved = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
         if moved == 0:

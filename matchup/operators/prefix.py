@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchup.session import ensure_checkpoint_dir
+from matchup.session import ensure_checkpoint_dir, materialize
 
 
 def running_total(df: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str,
@@ -25,7 +25,7 @@ def running_total(df: DataFrame, groups: Sequence[str], order: Sequence[str], we
     keys = [*groups, *order]
     sliced = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.checkpoint(eager=True)
+    sliced = sliced.transform(materialize)
     blocks = sliced.groupBy("_slice", *groups).agg(F.sum(weight).alias("_block"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_slice", *groups,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchup.operators.prefix import running_total
-from matchup.session import ensure_checkpoint_dir
+from matchup.session import ensure_checkpoint_dir, materialize
 
 PROFILE_COLUMNS = ["column", "kind", "rows", "non_null", "mean", "stddev", "min", "max", "median",
                    "mode", "mode_count", "groups", "min_value", "max_value"]
@@ -100,7 +100,7 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
     # Pass 2: value frequencies.
     # Written once to the shared checkpoint folder: three statistics read it.
-    freq = value_frequencies(df, columns).checkpoint(eager=True)
+    freq = value_frequencies(df, columns).transform(materialize)
     mode = freq.groupBy("column").agg(
         F.min(F.struct((-F.col("frequency")).alias("neg"), F.col("txt").isNull().alias("is_null"),
                        F.col("num"), F.col("txt"))).alias("m"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchup.functions import org_of
 from matchup.operators.graph import connected_components, star_edges
 from matchup.plans.league import GAME_COLUMNS, ROSTER_MIN_GAMES, League, roster_game_counts, supported_game_ids
-from matchup.session import ensure_checkpoint_dir
+from matchup.session import ensure_checkpoint_dir, materialize
 
 # Elo parameters: starting rating, step size, home advantage in rating points, scale.
 ELO_START = 1500.0
@@ -28,11 +28,11 @@ def support_fixpoint(games: DataFrame, more_than: int = ROSTER_MIN_GAMES,
     Each round's games are checkpointed, so the plan stays one round long.
     """
     ensure_checkpoint_dir(games.sparkSession)
-    current = games.checkpoint(eager=True)
+    current = games.transform(materialize)
     size = current.count()
     for _ in range(max_rounds):
         ids = supported_game_ids(current, roster_game_counts(current), more_than)
-        kept = current.join(ids, "game_id", "left_semi").select(*games.columns).checkpoint(eager=True)
+        kept = current.join(ids, "game_id", "left_semi").select(*games.columns).transform(materialize)
         kept_size = kept.count()
         current = kept
         if kept_size == size:

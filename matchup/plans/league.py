@@ -40,7 +40,7 @@ from matchup.functions import (
 )
 from matchup.operators.dedup import drop_incomplete, smallest_per_key
 from matchup.operators.sides import additive_summary, attribute, roll_up, unpivot_sides
-from matchup.session import ensure_checkpoint_dir, tune_session
+from matchup.session import ensure_checkpoint_dir, materialize, tune_session
 from matchup.sources.raw import RawTables
 
 SIDES = ("home", "away")
@@ -373,7 +373,7 @@ class League:
         if not self.keep_stages:
             return df
         ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return df.transform(materialize)
 
     # -- ingest ------------------------------------------------------------
     @cached_property

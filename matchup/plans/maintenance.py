@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup.plans.league import CLEAN_COLUMNS, GAME_COLUMNS, SEASON_AFTER, League
-from matchup.session import ensure_checkpoint_dir, join_path, work_dir
+from matchup.session import ensure_checkpoint_dir, join_path, materialize, work_dir
 from matchup.sources.raw import RawTables
 from matchup.sources.stage import export_single_csv, overwrite_partitions, read_stage, write_stage
 
@@ -130,7 +130,7 @@ def upsert_games(spark: SparkSession, table: str, updates: DataFrame,
                .unionByName(updates.select(partition)).distinct())
     kept = (existing.join(touched, partition, "left_semi")
             .join(keys, key, "left_anti"))
-    merged = kept.unionByName(updates.select(*columns)).checkpoint(eager=True)
+    merged = kept.unionByName(updates.select(*columns)).transform(materialize)
     overwrite_partitions(merged, table, [partition])
     return read_stage(spark, table)
 

@@ -94,3 +94,18 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under a fresh folder of the shared work folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes ``df`` in a single pass
+    (a reliable checkpoint computes it a second time to write it), lets later
+    readers prune columns, and gives the planner the real size of the data
+    for its join choices. The folder is new for every call, so reruns and
+    concurrent jobs never share files.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

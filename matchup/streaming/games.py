@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from matchup.functions import roster_key
 from matchup.operators.dedup import smallest_per_key
 from matchup.plans.league import CLEAN_COLUMNS, add_outcome, clean_reports
-from matchup.session import ensure_checkpoint_dir, join_path
+from matchup.session import ensure_checkpoint_dir, join_path, materialize
 from matchup.sources.raw import RAW_SCHEMAS, read_raw
 from matchup.sources.stage import overwrite_partitions, path_exists, read_stage
 
@@ -132,7 +132,7 @@ class GameStreamTables:
                                          for c in STREAM_CLEAN_COLUMNS])
         merged, _ = merge_smallest(existing, cleaned)
         # The overwrite replaces files the merged rows are read from.
-        merged = merged.checkpoint(eager=True)
+        merged = merged.transform(materialize)
         overwrite_partitions(merged, self.path("clean_games"), ["season"])
         overwrite_partitions(roster_records(merged), self.path("roster_records"), ["season"])
         overwrite_partitions(daily_points(merged), self.path("daily_points"), ["season"])

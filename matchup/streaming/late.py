@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup.session import join_path
+from matchup.session import join_path, materialize
 from matchup.sources.stage import overwrite_partitions, path_exists, read_stage
 from matchup.streaming.games import report_stream
 
@@ -46,7 +46,7 @@ class LateWindowTables:
         else:
             bound = F.lit(newest) - F.make_interval(days=F.lit(self.lateness_days))
             late = F.col("game_date_est") < bound
-        rows = rows.withColumn("late", late).checkpoint(eager=True)
+        rows = rows.withColumn("late", late).transform(materialize)
         overwrite_partitions(rows.where(~F.col("late")).drop("late"), self.path("kept"), ["batch_id"])
         overwrite_partitions(rows.where(F.col("late")).drop("late"), self.path("dropped"), ["batch_id"])
         overwrite_partitions(rows.groupBy("batch_id").agg(F.max("game_date_est").alias("newest")),
