@@ -1,7 +1,9 @@
 """Named jobs of the cleaning and per-referee statistics chain.
 
 Each function takes a session and the folder holding the raw tables and
-returns a DataFrame; none of them runs an action.
+returns a DataFrame. Jobs that branch from the clean games several times
+write the shared stages once to the shared work folder while they are
+built (see ``League``); jobs whose result is a single stage stay lazy.
 """
 
 from __future__ import annotations
@@ -14,12 +16,12 @@ from matchup.plans.league import League, RegulationLeague
 
 def clean_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid game reports, one per game, with season and home/away outcome."""
-    return League(spark, data_dir).clean
+    return League(spark, data_dir, keep_stages=False).clean
 
 
 def enriched_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean games with box score and crew text, exhibition teams removed, roster keys added."""
-    return League(spark, data_dir).enriched
+    return League(spark, data_dir, keep_stages=False).enriched
 
 
 def supported_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def supported_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def official_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per referee id of the clean games, with its smallest spelling."""
-    return League(spark, data_dir).officials_dim
+    return League(spark, data_dir, keep_stages=False).officials_dim
 
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@
 Every write replaces its target through Spark's file committer, so a rerun
 after a failure replaces each output instead of adding to it, and a failed
 write leaves no partial data files. Stages used by several outputs are
-checkpointed to the shared checkpoint folder, so each job reads its input
-once and a lost executor recomputes from the checkpoint.
+written once to the shared work folder, so each job reads its input once and
+a lost executor recomputes from those files.
 """
 
 from __future__ import annotations

@@ -354,8 +354,8 @@ class League:
     ``game_ids`` optionally restricts the raw game reports to a set of games
     (a season being refreshed, for example). With ``keep_stages`` (the
     default) the clean, enriched and supported games and the crews are
-    checkpointed to the shared checkpoint folder the first time they are
-    used. Statistics branch from these stages many times (support, sides,
+    written as Parquet to the shared work folder the first time they are
+    used (``matchup.session.materialize``). Statistics branch from these stages many times (support, sides,
     crews, baselines); reading one materialized copy keeps every raw table
     to a single scan per job, instead of one per branch, and a lost executor
     recomputes from the checkpoint rather than from the raw files.

@@ -160,10 +160,11 @@ class LegacyLeague:
     @cached_property
     def supported(self) -> DataFrame:
         kept = self.kept_rosters
-        return (self.enriched
-                .join(kept.withColumnRenamed("roster", "rosterhome"), "rosterhome", "left_semi")
-                .join(kept.withColumnRenamed("roster", "rosteraway"), "rosteraway", "left_semi")
-                .select(*GAME_COLUMNS))
+        return self.base._stage(
+            self.enriched
+            .join(kept.withColumnRenamed("roster", "rosterhome"), "rosterhome", "left_semi")
+            .join(kept.withColumnRenamed("roster", "rosteraway"), "rosteraway", "left_semi")
+            .select(*GAME_COLUMNS))
 
     @cached_property
     def official_names(self) -> DataFrame:
