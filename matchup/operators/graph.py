@@ -1,13 +1,16 @@
-"""Connected components of an edge list, by minimum-label propagation.
-
-Every vertex starts with its own id as label; each round, every vertex takes
-the smallest label among itself and its neighbours. When a round changes no
-label, each vertex holds the smallest id of its component. Each round is
-two joins and two aggregates over the edges (``min`` combines on the map
-side, so a vertex with very many edges never gathers them in one task), and
-its labels are checkpointed to the shared checkpoint folder, so the plan
-does not grow with the number of rounds and a lost executor recomputes one
-round only. The number of rounds is bounded by the graph's diameter.
+"""Connected components of an edge list, by alternating large and small stars.
+
+Every edge always points from a vertex to a smaller one. A *large star* step
+links each vertex's larger neighbours to the smallest vertex it knows; a
+*small star* step does the same with its smaller neighbours. Both keep the
+graph's components and never add edges. When nothing changes any more, every
+vertex points at the smallest vertex of its component. A chain of n vertices
+takes about log n rounds, where passing labels along it would take n.
+
+Each step is an aggregate and a join. ``min`` combines on the map side, so a
+vertex with very many edges is never gathered in one task. The edges of each
+round are written to the shared work folder, so the plan stays short and a
+lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchup.session import ensure_checkpoint_dir, materialize
+from matchup.session import materialize
 
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -30,32 +33,46 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
             .where(F.col("src") != F.col("dst")).distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id",
-                         label: str = "component", max_rounds: int = 1000) -> DataFrame:
+def _downward(edges: DataFrame) -> DataFrame:
+    return (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+            .where(F.col("src") != F.col("dst")).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest of the vertex and its neighbours."""
+    lowest = edges.groupBy(F.col("src").alias("_at")).agg(F.min("dst").alias("_low"))
+    return _downward(edges.join(lowest, edges["dst"] == lowest["_at"], "left")
+                     .select("src", F.coalesce("_low", "dst").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy(F.col("src").alias("_at")).agg(F.min("dst").alias("_low"))
+    joined = edges.join(lowest, edges["src"] == lowest["_at"], "inner")
+    return _downward(joined.select(
+        F.explode(F.array(F.struct(F.col("dst").alias("src"), F.col("_low").alias("dst")),
+                          F.struct("src", F.col("_low").alias("dst")))).alias("_edge")).select("_edge.*"))
+
+
+def connected_components(vertices: DataFrame | None, edges: DataFrame, vertex: str = "id",
+                         label: str = "component") -> DataFrame:
     """(vertex, label): the smallest vertex id of each vertex's component.
 
-    ``vertices`` has one column ``vertex``; ``edges`` has columns ``src`` and
+    ``vertices`` has one column ``vertex``, or is None if the edges name them all; ``edges`` has columns ``src`` and
     ``dst`` of the same type and is taken as undirected. Vertices that appear
-    only in ``edges`` are included.
+    only in ``edges`` are included; edges with a null end are ignored.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().transform(materialize))
-    ids = (vertices.select(F.col(vertex).alias("v"))
-           .unionByName(both.select(F.col("src").alias("v"))).distinct())
-    labels = ids.select("v", F.col("v").alias("lab")).transform(materialize)
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("v", "dst"), "dst", "inner")
-                   .groupBy(F.col("src").alias("v")).agg(F.min("lab").alias("offer")))
-        updated = (labels.join(offered, "v", "left")
-                   .select("v", F.least("lab", F.coalesce("offer", "lab")).alias("lab"),
-                           (F.coalesce(F.col("offer") < F.col("lab"), F.lit(False))).alias("moved"))
-                   .transform(materialize))
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("v").alias(vertex), F.col("lab").alias(label))
+    def state(stars: DataFrame):
+        return stars.agg(F.count("*"), F.sum(F.hash("src", "dst").cast("long"))).first()
+
+    stars = materialize(_downward(edges), "components")
+    before, now = None, state(stars)
+    while now != before and now[0]:
+        stars = materialize(_small_star(_large_star(stars)), "components")
+        before, now = now, state(stars)
+    ids = stars.select("src").unionByName(stars.select(F.col("dst").alias("src")))
+    if vertices is not None:
+        ids = ids.unionByName(vertices.select(F.col(vertex).alias("src")))
+    ids = ids.distinct()
+    return (ids.join(stars, "src", "left")
+            .select(F.col("src").alias(vertex), F.coalesce("dst", "src").alias(label)))
