@@ -32,6 +32,8 @@ from matchup.session import join_path, materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
+#: 4 MB.
+FILTER_BITS = 1 << 25
 
 
 def min_max_signature(shingles: np.ndarray, permutations: int) -> np.ndarray:
@@ -124,6 +126,23 @@ def _links(words: int, percent: int):
     return run
 
 
+def probably_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and few others, without moving any of them.
+
+    A bitmap over hashes of the wanted keys goes to all tasks. Its size is
+    fixed at ``FILTER_BITS``, so with very many keys it lets more others through.
+    """
+    def place(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    bitmaps = (wanted.select(place(wanted_key).alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("_bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_bits")))
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place(key)) == F.col("_bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     percent: int = SIMILAR_PERCENT, permutations: int = 64, band_rows: int = 4,
                     block: int = 256) -> DataFrame:
@@ -162,7 +181,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                       (F.col("own") > F.col("other")).alias("second")).alias("block"))
               .groupBy("rep").agg(F.collect_list("block").alias("blocks")))
     link_type = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
-    links = (source.join(blocks, F.col("id") == F.col("rep"))
+    blocks = materialize(blocks, "blocks")
+    links = (probably_in(source, "id", blocks, "rep").join(blocks, F.col("id") == F.col("rep"))
              .select("id", "text", F.explode("blocks").alias("block")).select("id", "text", "block.*")
              .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "second")
              .mapInArrow(_links(words, percent), link_type))
