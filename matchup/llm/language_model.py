@@ -30,7 +30,7 @@ from matchup.llm.words import SPACED, Words, hash_words, mix, parts
 from matchup.session import join_path, materialize
 
 CLASSES = 32
-FEATURES = 8192
+FEATURES = 4096
 #: Texts, about, that the softmax is trained on, the tasks that share them, and how often these average.
 SAMPLE = 6000
 TASKS = 6
@@ -108,6 +108,16 @@ def _gradient_steps(shared, step: float):
     return run
 
 
+def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, n = 0.0, 0
+    for batch in batches:
+        for weights, tokens in zip(batch.column("weights"), batch.column("n").to_pylist(), strict=True):
+            total = total + np.frombuffer(weights.as_buffer(), np.float32) * np.float64(tokens)
+            n += tokens
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([(total / n).astype(np.float32).tobytes()], pa.binary())], names=["weights"])
+
+
 def train_classes(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Softmax weights (context features by classes) learnt from about ``sample`` of the texts."""
     spark = texts.sparkSession
@@ -116,12 +126,12 @@ def train_classes(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
                          .repartition(TASKS, F.xxhash64("text")), "sample")
     weights = np.zeros((CLASSES * CLASSES + FEATURES, CLASSES), np.float32)
     for turn in range(ROUNDS):
-        found = (chosen.repartition(TASKS, F.xxhash64("text", F.lit(turn)))
-                 .mapInArrow(_gradient_steps(spark.sparkContext.broadcast(weights), 1.0 / (1 + turn)), "weights binary, n long").collect())
-        if not found:
+        steps = _gradient_steps(spark.sparkContext.broadcast(weights), 1.0 / (1 + turn))
+        found = (chosen.repartition(TASKS, F.xxhash64("text", F.lit(turn))).mapInArrow(steps, "weights binary, n long")
+                 .repartition(1).mapInArrow(_mean_weights, "weights binary").first())
+        if found is None:
             break
-        total = sum(x["n"] for x in found)
-        weights = sum(np.frombuffer(x["weights"], np.float32).reshape(weights.shape) * np.float32(x["n"] / total) for x in found)
+        weights = np.frombuffer(found["weights"], np.float32).reshape(weights.shape)
     return weights
 
 
