@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchup.llm.decontamination import find_contamination
 from matchup.llm.language import fit_languages, identify_languages
 from matchup.llm.near_duplicates import near_duplicates
-from matchup.llm.pieces import decoder, default_model, encode_texts
+from matchup.llm.pieces import default_model, encode_texts
 from matchup.llm.secrets import find_secrets, redact
 from matchup.session import join_path, materialize
 
@@ -52,8 +52,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the text that a model reads in them."""
-    return (encode_texts(docs, default_model(), spans=False)
-            .withColumn("text", decoder(spark, default_model())("ids")))
+    return encode_texts(docs, default_model(), spans=False, decoded=True)
 
 
 STAGES = [

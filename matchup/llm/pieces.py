@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -32,7 +31,7 @@ from matchup.session import join_path
 
 SPACE = "▁"
 #: Words whose pieces a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class CharacterMap:
@@ -145,28 +144,31 @@ class Encoder:
         return origin[starts], origin[ends]
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> Encoder:
-    return Encoder(model)
-
-
 def _share(spark: SparkSession, model_file: str):
     """The model's bytes for all tasks: executors need not have the file."""
     return spark.sparkContext.broadcast(Path(model_file).read_bytes())
 
 
 def encode_texts(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text", end: bool = True,
-                 spans: bool = True) -> DataFrame:
-    """(doc_id, ids, starts, ends), one row for each row of ``docs``.
+                 spans: bool = True, decoded: bool = False) -> DataFrame:
+    """(doc_id, ids, starts, ends, decoded), one row for each row of ``docs``.
 
     ``ids`` are what the library gives for the whole text, then the end id if
     ``end``; a null text counts as empty. ``starts`` and ``ends`` hold each
     piece's bytes in the source; the end id has an empty span there.
+    ``decoded`` is the text that the ids stand for. Spans and decoded text are
+    there only if asked for.
     """
     shared = _share(docs.sparkSession, model_file)
+    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    names = ["ids", *(["starts", "ends"] if spans else [])]
+    schema = T.StructType([T.StructField("doc_id", source.schema["id"].dataType),
+                           *(T.StructField(name, T.ArrayType(T.IntegerType())) for name in names),
+                           *([T.StructField("decoded", T.StringType())] if decoded else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = Encoder(shared.value)
+        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         last = [[encoder.end_id]] if end else []
         for batch in (part for whole in batches for part in parts(whole, "text")):
             found, sizes, sides = [], [0], [[], []]
@@ -180,32 +182,32 @@ def encode_texts(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text:
                     for side, at in zip(sides, encoder.spans(ids[:len(ids) - end], origin), strict=True):
                         side += [at, np.full(int(end), len(source.encode()))]
             offsets = pa.array(np.cumsum(sizes).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x).astype(np.int32))) for x in ([found, *sides] if spans else [found])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], names=["doc_id", "ids", "starts", "ends"][:1 + len(lists)])
+            columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x).astype(np.int32))) for x in ([found, *sides] if spans else [found])]
+            if decoded:
+                columns.append(pa.array([processor.decode(ids.tolist()) for ids in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=schema.names)
 
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    fields = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "starts", "ends")[:3 if spans else 1]]
-    return source.mapInArrow(run, T.StructType([T.StructField("doc_id", source.schema["id"].dataType), *fields]))
+    return source.mapInArrow(run, schema)
 
 
-def decoder(spark: SparkSession, model_file: str):
-    """A column function from ids to the text they stand for."""
-    shared = _share(spark, model_file)
+def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
+    """``encoded`` with the column ``decoded``, the text that its column of ids stands for; null ids have none."""
+    shared = _share(encoded.sparkSession, model_file)
 
     @F.arrow_udf(T.StringType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        for ids in batches:
-            yield pa.array([processor.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in ids], pa.string())
-    return decode
+        for batch in batches:
+            yield pa.array([processor.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch], pa.string())
+    return encoded.withColumn("decoded", decode(ids))
 
 
 def piece_digests(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
     """Per document: its number of ids, and digests of the ids and of the text they decode to."""
-    encoded = encode_texts(spark.read.parquet(join_path(data_dir, "documents.parquet")), model_file, spans=False)
+    encoded = encode_texts(spark.read.parquet(join_path(data_dir, "documents.parquet")), model_file, spans=False, decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(decoder(spark, model_file)("ids"), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
