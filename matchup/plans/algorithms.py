@@ -1,26 +1,15 @@
-"""Iterative and sequential jobs: the support fixpoint, referee pools and Elo ratings."""
+"""Iterative jobs: the support fixpoint and referee pools."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup.functions import org_of
 from matchup.operators.graph import connected_components, star_edges
 from matchup.plans.league import GAME_COLUMNS, ROSTER_MIN_GAMES, League, roster_game_counts, supported_game_ids
 from matchup.session import ensure_checkpoint_dir, materialize
 
-# Elo parameters: starting rating, step size, home advantage in rating points, scale.
-ELO_START = 1500.0
-ELO_K = 20.0
-ELO_HOME_EDGE = 100.0
-ELO_SCALE = 400.0
-
-
-def support_fixpoint(games: DataFrame, more_than: int = ROSTER_MIN_GAMES,
-                     max_rounds: int = 1000) -> DataFrame:
+def support_fixpoint(games: DataFrame, more_than: int = ROSTER_MIN_GAMES) -> DataFrame:
     """Remove games of rosters with ``more_than`` or fewer games until nothing changes.
 
     The result is the largest subset of ``games`` in which every roster has
@@ -30,7 +19,7 @@ def support_fixpoint(games: DataFrame, more_than: int = ROSTER_MIN_GAMES,
     ensure_checkpoint_dir(games.sparkSession)
     current = games.transform(materialize)
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         ids = supported_game_ids(current, roster_game_counts(current), more_than)
         kept = current.join(ids, "game_id", "left_semi").select(*games.columns).transform(materialize)
         kept_size = kept.count()
@@ -38,7 +27,6 @@ def support_fixpoint(games: DataFrame, more_than: int = ROSTER_MIN_GAMES,
         if kept_size == size:
             return current
         size = kept_size
-    raise RuntimeError(f"support filter still removing games after {max_rounds} rounds")
 
 
 def roster_support_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,59 +47,3 @@ def official_pools(crews: DataFrame) -> DataFrame:
 def official_connected_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pools of referees connected, directly or through others, by shared games."""
     return official_pools(League(spark, data_dir).crews)
-
-
-# ---------------------------------------------------------------------------
-# Elo ratings
-# ---------------------------------------------------------------------------
-
-ELO_SCHEMA = "org string, games bigint, final_rating double, peak_rating double"
-
-
-def _elo_component(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential Elo updates over one component's games, in (season, game_id) order."""
-    pdf = pdf.sort_values(["season", "game_id"], kind="mergesort")
-    rating: dict[str, float] = {}
-    peak: dict[str, float] = {}
-    games: dict[str, int] = {}
-    for home, away, score in zip(pdf["home"].to_numpy(), pdf["away"].to_numpy(),
-                                 pdf["score"].to_numpy()):
-        rh = rating.get(home, ELO_START)
-        ra = rating.get(away, ELO_START)
-        expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - ELO_HOME_EDGE) / ELO_SCALE))
-        step = ELO_K * (score - expected)
-        rating[home] = rating.get(home, ELO_START) + step
-        rating[away] = rating.get(away, ELO_START) - step
-        for org in (home, away):
-            games[org] = games.get(org, 0) + 1
-            peak[org] = max(peak.get(org, -np.inf), rating[org])
-    orgs = sorted(rating)
-    return pd.DataFrame({"org": orgs, "games": [games[o] for o in orgs],
-                         "final_rating": [rating[o] for o in orgs],
-                         "peak_rating": [peak[o] for o in orgs]})
-
-
-def elo_ratings(games: DataFrame) -> DataFrame:
-    """Elo rating of every org over ``games`` (season, game_id, home, away, score).
-
-    Ratings only flow between orgs that meet, directly or through others, so
-    the games are split by connected component of the org graph (for example
-    one league each) and every component is rated in its own task, in game
-    order. Within a component the updates are sequential by definition.
-    """
-    edges = games.select(F.col("home").alias("src"), F.col("away").alias("dst")).distinct()
-    orgs = (games.select(F.col("home").alias("org"))
-            .unionByName(games.select(F.col("away").alias("org"))).distinct())
-    parts = connected_components(orgs, edges, vertex="org", label="component")
-    tagged = games.join(parts.withColumnRenamed("org", "home"), "home", "inner")
-    return tagged.groupBy("component").applyInPandas(_elo_component, ELO_SCHEMA)
-
-
-def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opponent-adjusted strength of each org, updated game by game over the supported games."""
-    g = League(spark, data_dir).supported
-    score = (F.when(F.col("pts_home") > F.col("pts_away"), 1.0)
-             .when(F.col("pts_home") < F.col("pts_away"), 0.0).otherwise(0.5))
-    games = g.select("season", "game_id", org_of("rosterhome").alias("home"),
-                     org_of("rosteraway").alias("away"), score.alias("score"))
-    return elo_ratings(games)

@@ -37,19 +37,33 @@ def most_profiled_player(stats: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("player_name").asc()).limit(1).select("player_name")
 
 
-def player_official_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the most-profiled player, the ten referees with the lowest team win rate."""
-    stats = League(spark, data_dir).official_player_stats
-    rows = stats.join(most_profiled_player(stats), "player_name", "left_semi")
-    ranked = top_k(rows, [F.col("WLpct").asc(), F.col("official_id").asc()], 10)
+def _of_player(league: League, player: str | None) -> DataFrame:
+    """Per-referee rows of one player, by default of the most-profiled one."""
+    stats = league.official_player_stats
+    if player is not None:
+        return stats.where(F.col("player_name") == player)
+    return stats.join(most_profiled_player(stats), "player_name", "left_semi").select(*stats.columns)
+
+
+def player_official_ranking(spark: SparkSession, data_dir: str, player: str | None = None) -> DataFrame:
+    """The ten referees under whom a player's teams win least; without a name, for the most-profiled player."""
+    ranked = top_k(_of_player(League(spark, data_dir), player), [F.col("WLpct").asc(), F.col("official_id").asc()], 10)
     return ranked.select("rank", "player_name", "official_id", "official_name")
 
 
-def player_official_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the most-profiled player's per-referee statistics rows."""
-    stats = League(spark, data_dir).official_player_stats
-    rows = stats.join(most_profiled_player(stats), "player_name", "left_semi").select(*stats.columns)
-    return profile(rows).select(*PROFILE_COLUMNS)
+def player_official_profile(spark: SparkSession, data_dir: str, player: str | None = None) -> DataFrame:
+    """Profile of a player's per-referee statistics; without a name, of the most-profiled player's."""
+    return profile(_of_player(League(spark, data_dir), player)).select(*PROFILE_COLUMNS)
+
+
+def org_official_profile(spark: SparkSession, data_dir: str, org: str) -> DataFrame:
+    """Profile of an org's per-referee statistics."""
+    return profile(League(spark, data_dir).official_org_stats.where(F.col("org") == org)).select(*PROFILE_COLUMNS)
+
+
+def profile_file(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Profile of the columns, by default all, of any Parquet table."""
+    return profile(spark.read.parquet(path).select(*(columns or ["*"]))).select(*PROFILE_COLUMNS)
 
 
 def lowest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

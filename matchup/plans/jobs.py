@@ -67,8 +67,8 @@ def roster_side_summary(games: DataFrame) -> DataFrame:
     For each side ``s``: ``{s}count``; for each measure ``m`` the mean
     ``{s}{m}_avg`` (own measures) or ``{s}_{m}_avg`` (opponent measures),
     the sum ``{s}_{m}_total`` and the non-null count ``{s}_{m}_n``; the mean
-    points of each quarter ``{s}ptsq{i}_avg``; the win share
-    ``{s}result_avg`` with ``{s}_wins_total`` and ``{s}_oppresult_total``
+    points of each quarter ``{s}ptsq{i}_avg``; the shares of wins and losses
+    ``{s}result_avg`` and ``{s}_oppresult_avg`` with ``{s}_wins_total`` and ``{s}_oppresult_total``
     (losses). A roster seen on one side only keeps its row, with a count of
     0 and null means for the other side. One aggregate over the unpivoted
     sides computes both sides, so the games are scanned and shuffled once.
@@ -90,10 +90,12 @@ def roster_side_summary(games: DataFrame) -> DataFrame:
         for i in range(1, len(QUARTERS) + 1):
             aggs.append(F.avg(only(f"q{i}")).alias(f"{s}ptsq{i}_avg"))
         aggs += [F.avg(only("result")).alias(f"{s}result_avg"),
+                 F.avg(F.when(on, 1 - F.col("result"))).alias(f"{s}_oppresult_avg"),
                  F.count(F.when(on & (F.col("result") == 1), 1)).alias(f"{s}_wins_total"),
                  F.count(F.when(on & (F.col("result") == 0), 1)).alias(f"{s}_oppresult_total")]
     out = rows.groupBy("roster").agg(*aggs)
     return out.select("roster", org_of("roster").alias("org"),
+                      (F.col("homecount") + F.col("awaycount")).alias("totalcount"),
                       *[c for c in out.columns if c != "roster"])
 
 

@@ -108,18 +108,19 @@ ROSTER_DIFFS = ("pts_avg", "ftm_avg", "fta_avg", "pf_avg", "reb_avg", "ast_avg",
 # Cleaning
 # ---------------------------------------------------------------------------
 
-def report_is_valid(year_col="game_date_est") -> F.Column:
-    """Period, team-id and completeness checks on a raw line_score row."""
-    cond = (F.year(year_col) > SEASON_AFTER)
-    cond &= (F.col("team_id_home") > TEAM_ID_FLOOR) & (F.col("team_id_away") > TEAM_ID_FLOOR)
-    cond &= F.col("game_id").isNotNull()
-    cond &= F.col("team_abbreviation_home").isNotNull() & F.col("team_abbreviation_away").isNotNull()
-    # One array predicate rather than twenty conjuncts keeps the optimizer's
-    # constraint set small.
-    points = F.array(*[F.col(f"{q}_{s}") for s in SIDES for q in QUARTERS],
-                     *[F.col(f"pts_{s}") for s in SIDES])
-    cond &= F.forall(points, lambda x: x.isNotNull() & ~F.isnan(x))
-    return F.coalesce(cond, F.lit(False))
+def valid_reports(line_score: DataFrame) -> DataFrame:
+    """Raw line_score rows that pass the period, team-id and completeness checks.
+
+    Each condition stands alone on a plain column, so that all but the last
+    reach the Parquet scan.
+    """
+    after = F.lit(f"{SEASON_AFTER + 1}-01-01").cast(line_score.schema["game_date_est"].dataType)
+    points = F.array(*[F.col(f"{q}_{s}") for s in SIDES for q in QUARTERS], *[F.col(f"pts_{s}") for s in SIDES])
+    return (line_score.where(F.col("game_date_est") >= after).where(F.col("game_id").isNotNull())
+            .where((F.col("team_id_home") > TEAM_ID_FLOOR) & (F.col("team_id_away") > TEAM_ID_FLOOR))
+            .where(F.col("team_abbreviation_home").isNotNull() & F.col("team_abbreviation_away").isNotNull())
+            # One predicate over an array keeps the optimizer's constraint set small.
+            .where(F.forall(points, lambda x: x.isNotNull() & ~F.isnan(x))))
 
 
 def summary_seasons(game_summary: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def clean_reports(line_score: DataFrame, game_summary: DataFrame, extra=()) -> D
     """
     kept = [c for c in CLEAN_COLUMNS if c not in ("season", "result", "homeresult", "awayresult")]
     kept += list(extra)
-    valid = (line_score.where(report_is_valid())
+    valid = (valid_reports(line_score)
              .withColumn("game_date_est", F.year("game_date_est"))
              .select(*kept))
     return valid.join(summary_seasons(game_summary), "game_id", "inner")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchup.plans.league import CLEAN_COLUMNS, GAME_COLUMNS, SEASON_AFTER, League
 from matchup.session import ensure_checkpoint_dir, join_path, materialize, work_dir
 from matchup.sources.raw import RawTables
-from matchup.sources.stage import export_single_csv, overwrite_partitions, read_stage, write_stage
+from matchup.sources.stage import empty_partition, export_single_csv, overwrite_partitions, read_stage, write_stage
 
 ORG_DIFF_SCHEMA = (
     "official_id bigint, official_name string, org string, career_team_avg_pts double, "
@@ -74,7 +74,11 @@ def season_games(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
 
 def refresh_season(spark: SparkSession, data_dir: str, table: str, season: int) -> None:
     """Replace partition ``season`` of the game table at ``table``; leave the others untouched."""
-    overwrite_partitions(season_games(spark, data_dir, season), table, ["season"])
+    games = materialize(season_games(spark, data_dir, season), "season")
+    if games.isEmpty():
+        empty_partition(games, table, "season", season)
+    else:
+        overwrite_partitions(games, table, ["season"])
 
 
 def read_games(spark: SparkSession, table: str) -> DataFrame:
@@ -131,7 +135,11 @@ def upsert_games(spark: SparkSession, table: str, updates: DataFrame,
     kept = (existing.join(touched, partition, "left_semi")
             .join(keys, key, "left_anti"))
     merged = kept.unionByName(updates.select(*columns)).transform(materialize)
+    # A partition whose only games moved elsewhere has no new rows to replace it.
+    emptied = touched.join(merged.select(partition).distinct(), partition, "left_anti").collect()
     overwrite_partitions(merged, table, [partition])
+    for row in emptied:
+        empty_partition(merged, table, partition, row[0])
     return read_stage(spark, table)
 
 

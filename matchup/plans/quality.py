@@ -17,7 +17,9 @@ from matchup.plans.league import (
     League,
     summary_seasons,
 )
+from matchup.session import join_path, work_dir
 from matchup.sources.raw import RawTables
+from matchup.sources.stage import read_stage, write_stage
 
 _POINTS = [f"{q}_{s}" for s in SIDES for q in QUARTERS] + [f"pts_{s}" for s in SIDES]
 _CODES = [f"team_abbreviation_{s}" for s in SIDES]
@@ -37,8 +39,11 @@ def _incomplete_report() -> Column:
     return _any([F.col(c).isNull() for c in _CODES] + [is_blank(c) for c in _POINTS])
 
 
-def quarantine_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line_score row that cleaning rejects, with the first reason that applies.
+def quarantine_line_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every line_score row that cleaning rejects to ``target``, and return them.
+
+    Each has the first reason that applies. Without ``target`` the table goes
+    to a fresh work folder.
 
     Clean rows plus these rows account for every input row: among equal
     reports (equal in every column cleaning keeps) one copy stands for the
@@ -76,7 +81,10 @@ def quarantine_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_repeat(F.struct(row.alias("r"), F.lit("duplicate").alias("reason")), duplicates),
         F.array_repeat(F.struct(row.alias("r"), F.lit("superseded").alias("reason")), superseded),
     )).alias("e")).select("e.r.game_id", "e.r.game_date_est", "e.reason")
-    return rejected.unionByName(no_summary).unionByName(emitted)
+    found = rejected.unionByName(no_summary).unionByName(emitted)
+    target = target or join_path(work_dir(spark, "quarantine"), "line_score")
+    write_stage(found, target)
+    return read_stage(spark, target, schema=found.schema)
 
 
 def _metric(table: str, rule: str, rows: DataFrame) -> DataFrame:

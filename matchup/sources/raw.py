@@ -86,21 +86,26 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
 
 def _bind(df: DataFrame, name: str, lenient: bool) -> DataFrame:
     present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    if missing := [col for col, _ in RAW_SCHEMAS[name] if col not in present]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     exprs = []
     for col, typ in RAW_SCHEMAS[name]:
-        if col in present:
-            c = F.col(f"`{col}`")
-            if present[col] == typ:
-                exprs.append(c)
-            else:
-                exprs.append((c.try_cast(typ) if lenient else c.cast(typ)).alias(col))
+        c = F.col(f"`{col}`")
+        if present[col] == typ:
+            exprs.append(c)
+        elif lenient and typ in ("int", "bigint"):
+            # Whole numbers may be written with a decimal point, as 2005.0.
+            exprs.append(c.try_cast("decimal(38,6)").try_cast(typ).alias(col))
         else:
-            exprs.append(F.lit(None).cast(typ).alias(col))
+            exprs.append((c.try_cast(typ) if lenient else c.cast(typ)).alias(col))
     return df.select(*exprs)
 
 
 def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw Parquet table and bind its columns by name to the declared types."""
+    """Read one raw Parquet table and bind its columns by name to the declared types.
+
+    A table that lacks a declared column is an error, which names them all.
+    """
     return _bind(spark.read.parquet(path), name, lenient=False)
 
 

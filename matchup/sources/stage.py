@@ -34,14 +34,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).save(path))
 
 
+def empty_partition(df: DataFrame, path: str, column: str, value) -> None:
+    """Replace the partition ``column=value`` of the table at ``path`` by one without rows.
+
+    An overwrite of partitions leaves those alone that have no new rows;
+    ``df`` gives the columns of the empty file written here instead.
+    """
+    df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def read_stage(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: str | None = None) -> DataFrame:
-    """Read a stage table written by ``write_stage``."""
+               schema=None) -> DataFrame:
+    """Read a stage table written by ``write_stage``; one that may have no rows yet needs its schema."""
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-        if schema:
-            reader = reader.schema(schema)
+    if schema:
+        reader = reader.schema(schema)
     return reader.load(path)
 
 
@@ -69,6 +78,7 @@ def export_single_csv(df: DataFrame, target: str) -> str:
     (df.repartition(1).write.mode("overwrite")
        .option("header", True).option("escape", '"').option("quote", '"')
        .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(staging))
     fs, stage_path = _fs(spark, staging)
     _, target_path = _fs(spark, target)

@@ -61,12 +61,9 @@ def clean_with_day(reports: DataFrame, game_summary: DataFrame) -> DataFrame:
         .select(*STREAM_CLEAN_COLUMNS)
 
 
-def merge_smallest(existing: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_smallest(existing: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged rows of the touched seasons, touched seasons) for a batch of clean rows."""
     keys = batch.select("game_id").distinct()
-    if existing is None:
-        touched = batch.select("season").distinct()
-        return batch, touched
     old = existing.join(keys, "game_id", "left_semi")
     touched = old.select("season").unionByName(batch.select("season")).distinct()
     rows = existing.join(touched, "season", "left_semi").unionByName(batch.select(*existing.columns))
@@ -105,31 +102,35 @@ class GameStreamTables:
     def path(self, name: str) -> str:
         return join_path(self.out_dir, name)
 
-    def _read(self, name: str) -> DataFrame | None:
-        p = self.path(name)
-        return read_stage(self.spark, p) if path_exists(self.spark, p) else None
+    def _read(self, name: str) -> DataFrame:
+        """A table by its schema, for it has no files to tell it until a batch holds valid games."""
+        def none(table: str) -> DataFrame:
+            return self.spark.createDataFrame([], raw_schema(table))
+
+        shape = clean_with_day(none("line_score"), none("game_summary"))
+        shape = {"clean_games": lambda x: x, "roster_records": roster_records, "daily_points": daily_points}[name](shape)
+        if not path_exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], shape.schema)
+        return read_stage(self.spark, self.path(name), schema=shape.schema)
 
     def clean_games(self) -> DataFrame:
-        df = read_stage(self.spark, self.path("clean_games"))
+        df = self._read("clean_games")
         return df.select(*[F.col(c).cast("int").alias(c) if c == "season" else F.col(c)
                            for c in CLEAN_COLUMNS])
 
     def roster_records(self) -> DataFrame:
-        df = read_stage(self.spark, self.path("roster_records"))
+        df = self._read("roster_records")
         return df.select("roster", "games", "wins", "losses", "ties")
 
     def daily_points(self) -> DataFrame:
-        df = read_stage(self.spark, self.path("daily_points"))
+        df = self._read("daily_points")
         return df.groupBy("day").agg(F.sum("games").cast("bigint").alias("games"),
                                      F.sum("points").alias("points"))
 
     def merge_batch(self, batch: DataFrame, game_summary: DataFrame) -> None:
         """Merge one micro-batch of raw reports into the three tables."""
         cleaned = clean_with_day(batch, game_summary)
-        existing = self._read("clean_games")
-        if existing is not None:
-            existing = existing.select(*[F.col(c).cast("int").alias(c) if c == "season" else F.col(c)
-                                         for c in STREAM_CLEAN_COLUMNS])
+        existing = self._read("clean_games").select(*STREAM_CLEAN_COLUMNS)
         merged, _ = merge_smallest(existing, cleaned)
         # The overwrite replaces files the merged rows are read from.
         merged = merged.transform(materialize)

@@ -19,6 +19,10 @@ from matchup.sources.stage import overwrite_partitions, path_exists, read_stage
 from matchup.streaming.games import report_stream
 
 
+REPORTS = "game_id bigint, game_date_est timestamp, day date, batch_id bigint"
+NEWEST = "newest timestamp, batch_id bigint"
+
+
 class LateWindowTables:
     def __init__(self, spark: SparkSession, out_dir: str, lateness_days: int):
         self.spark = spark
@@ -32,7 +36,7 @@ class LateWindowTables:
         p = self.path("batch_max")
         if not path_exists(self.spark, p):
             return None
-        newest = (read_stage(self.spark, p).where(F.col("batch_id") < batch_id)
+        newest = (read_stage(self.spark, p, schema=NEWEST).where(F.col("batch_id") < batch_id)
                   .agg(F.max("newest")).first()[0])
         return newest
 
@@ -56,13 +60,13 @@ class LateWindowTables:
         p = self.path(name)
         if not path_exists(self.spark, p):
             return self.spark.createDataFrame([], f"day date, {out} bigint")
-        return read_stage(self.spark, p).groupBy("day").agg(
+        return read_stage(self.spark, p, schema=REPORTS).groupBy("day").agg(
             F.count_distinct("game_id").cast("bigint").alias(out))
 
     def day_counts(self) -> DataFrame:
         """(day, games, late_reports): distinct games kept per day and reports dropped as late."""
         kept = self._per_day("kept", "games")
-        dropped = read_stage(self.spark, self.path("dropped")) if path_exists(
+        dropped = read_stage(self.spark, self.path("dropped"), schema=REPORTS) if path_exists(
             self.spark, self.path("dropped")) else None
         if dropped is None:
             return kept.withColumn("late_reports", F.lit(0).cast("bigint"))

@@ -81,27 +81,14 @@ def test_official_pools_split_groups(spark):
     assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3), 20: (20, 2), 21: (20, 2), 30: (30, 1)}
 
 
-def test_elo_matches_sequential_loop(spark, small_dir):
-    g = League(spark, small_dir).supported.select(
-        "season", "game_id", "rosterhome", "rosteraway", "pts_home", "pts_away").toPandas()
-    g = g.sort_values(["season", "game_id"])
-    rating, peak, games = {}, {}, {}
-    for r in g.itertuples():
-        h, a = r.rosterhome[:3], r.rosteraway[:3]
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh - 100) / 400))
-        s = 1.0 if r.pts_home > r.pts_away else (0.0 if r.pts_home < r.pts_away else 0.5)
-        rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
-        for o in (h, a):
-            games[o] = games.get(o, 0) + 1
-            peak[o] = max(peak.get(o, -1e18), rating[o])
-    got = algorithms.team_elo_ratings(spark, small_dir).toPandas().set_index("org")
-    assert set(got.index) == set(rating)
-    for o in rating:
-        assert got.loc[o, "games"] == games[o]
-        assert got.loc[o, "final_rating"] == pytest.approx(rating[o], abs=1e-9)
-        assert got.loc[o, "peak_rating"] == pytest.approx(peak[o], abs=1e-9)
-    assert got.final_rating.sum() == pytest.approx(1500 * len(got))
+def test_components_of_a_long_chain(spark):
+    n = 3000
+    # Neighbours in the chain are far apart in id, so that labels can't run along it in id order.
+    ids = [(i * 1009) % n for i in range(n)]
+    edges = spark.createDataFrame([(a, b) for a, b in zip(ids, ids[1:])], "src bigint, dst bigint")
+    found = connected_components(None, edges)
+    assert found.count() == n
+    assert {r["component"] for r in found.select("component").distinct().collect()} == {0}
 
 
 def _dense_effects(games, crew, kind):
@@ -130,7 +117,7 @@ def _dense_effects(games, crew, kind):
             x[k, j] += v
     pen = np.array([0.0 if n == "mu" or n.startswith("m:") else 10.0 for n in feats])
     beta = np.linalg.solve(x.T @ x + np.diag(pen), x.T @ np.array(ys))
-    return {int(n[2:]): beta[j] for n, j in feats.items() if n.startswith("b:")}
+    return {n: beta[j] for n, j in feats.items()}
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
@@ -144,13 +131,22 @@ def test_effects_match_dense_solution(spark, small_dir, odd_dir, which, kind):
         games = games.dropna(subset=["pf_home", "pf_away"])
     crews = league.crews.select("game_id", "official_id").distinct().toPandas()
     crew = crews.groupby("game_id")["official_id"].apply(list).to_dict()
-    expected = _dense_effects(games, crew, kind)
+    solved = _dense_effects(games, crew, kind)
+    expected = {int(n[2:]): v for n, v in solved.items() if n.startswith("b:")}
     job = effects.official_margin_effects if kind == "margin" else effects.official_foul_effects
     got = job(spark, folder).toPandas()
     assert set(got.official_id) == set(expected)
     for r in got.itertuples():
         assert r.effect == pytest.approx(expected[r.official_id], rel=1e-6, abs=1e-8)
         assert r.games == sum(1 for g in games.game_id if r.official_id in crew.get(g, []))
+    if kind == "margin":
+        strengths = effects.roster_margin_strengths(spark, folder).toPandas().set_index("roster")
+        assert strengths.strength.sum() == pytest.approx(0, abs=1e-6)
+        for roster, r in strengths.iterrows():
+            own = [*(games.pts_home - games.pts_away)[games.rosterhome == roster],
+                   *(games.pts_away - games.pts_home)[games.rosteraway == roster]]
+            assert r.strength == pytest.approx(solved["s:" + roster], rel=1e-6, abs=1e-8)
+            assert (r.games, r.avg_margin) == (len(own), pytest.approx(np.mean(own)))
 
 
 def test_effects_intercept_only_crewless_games(spark):
