@@ -117,7 +117,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.create_map(*(F.lit(x) for lang_, n in sorted(counts.items()) for x in (lang_, min(1.0, sample / n))))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
-    fitted = (rows.where(chosen).groupBy("lang")
+    # Copies of one text are chosen together, however many there are; one of them is enough.
+    fitted = (rows.where(chosen).distinct().groupBy("lang")
               .applyInPandas(fit, "lang string, centroid array<float>").toPandas()
               .sort_values("lang", kind="stable"))
     return LanguageModel(fitted["lang"].tolist(), np.vstack(fitted["centroid"]).astype(np.float32), idf)

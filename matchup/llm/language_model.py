@@ -122,7 +122,8 @@ def train_classes(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     """Softmax weights (context features by classes) learnt from about ``sample`` of the texts."""
     spark = texts.sparkSession
     share = sample / max(texts.count(), 1)
-    chosen = materialize(texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    # Copies of one text are chosen together, however many there are; one of them is enough.
+    chosen = materialize(texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
                          .repartition(TASKS, F.xxhash64("text")), "sample")
     weights = np.zeros((CLASSES * CLASSES + FEATURES, CLASSES), np.float32)
     for turn in range(ROUNDS):
