@@ -9,9 +9,10 @@ in a million, and less often the more alike they are.
 
 Buckets only propose. Members of a bucket gather under its smallest document
 (its hub), and tasks compare the full sets of a hub's members in blocks of
-bounded size. A task returns a spanning forest of the links it found, at most
-one link per member and block, so large groups never turn into all their
-pairs. Exact copies are folded into one representative beforehand.
+bounded size, each with the hub in it. A task returns a spanning forest of the
+links it found. In a large group of near copies that joins nearly all members,
+so only the few still apart are then compared with members of other blocks.
+Exact copies are folded into one representative beforehand.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,6 +144,21 @@ def probably_in(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -
             .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns))
 
 
+def find_links(source: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(src, dst): links that join the similar documents of ``source`` (id, text) within each block.
+
+    ``members`` (rep, hub, low, high, second) puts documents into blocks, each
+    named by a hub and two numbers. If these differ, only documents with
+    ``second`` are compared with those without.
+    """
+    id_type = source.schema["id"].dataType
+    blocks = materialize(members.groupBy("rep").agg(F.collect_list(F.struct("hub", "low", "high", "second")).alias("blocks")), "blocks")
+    return (probably_in(source, "id", blocks, "rep").join(blocks, F.col("id") == F.col("rep"))
+            .select("id", "text", F.explode("blocks").alias("block")).select("id", "text", "block.*")
+            .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "second")
+            .mapInArrow(_links(words, percent), T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                     percent: int = SIMILAR_PERCENT, permutations: int = 64, band_rows: int = 4,
                     block: int = 256) -> DataFrame:
@@ -173,20 +189,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     hubs = banded.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
     members = materialize(banded.join(hubs, "band").select("hub", "rep").distinct(), "candidates")
 
-    chunks = members.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("chunks"))
-    own = F.pmod(F.hash("rep"), F.col("chunks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    blocks = (members.join(chunks, "hub").select("rep", "hub", own.alias("own"), other.alias("other"))
-              .select("rep", F.struct("hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                                      (F.col("own") > F.col("other")).alias("second")).alias("block"))
-              .groupBy("rep").agg(F.collect_list("block").alias("blocks")))
-    link_type = T.StructType([T.StructField("src", id_type), T.StructField("dst", id_type)])
-    blocks = materialize(blocks, "blocks")
-    links = (probably_in(source, "id", blocks, "rep").join(blocks, F.col("id") == F.col("rep"))
-             .select("id", "text", F.explode("blocks").alias("block")).select("id", "text", "block.*")
-             .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "second")
-             .mapInArrow(_links(words, percent), link_type))
-    components = connected_components(None, links)
+    def blocks_of(rows: str) -> Column:
+        return F.ceil(F.col(rows) / block).cast("int")
+
+    sizes = members.groupBy("hub").agg(F.count("*").alias("n")).select("hub", blocks_of("n").alias("blocks"))
+    own = F.pmod(F.hash("rep"), F.col("blocks"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    together = (members.join(sizes, "hub")
+                .select("rep", "hub", F.explode(F.when(F.col("rep") == F.col("hub"), every).otherwise(F.array(own))).alias("low"))
+                .select("*", F.col("low").alias("high"), F.lit(False).alias("second")))
+    components = materialize(connected_components(None, find_links(source, together, words, percent)), "joined")
+
+    # In groups of several blocks, what is outside the largest component so far meets all others.
+    labelled = (members.join(sizes.where("blocks > 1"), "hub").join(components.withColumnRenamed("id", "rep"), "rep", "left")
+                .select("hub", "rep", F.coalesce("component", "rep").alias("label")))
+    apart = (labelled.groupBy("hub", "label").agg(F.count("*").alias("n"))
+             .groupBy("hub").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("all"))
+             .select("hub", F.col("main.label").alias("main"), F.col("main.n").alias("inside"), (F.col("all") - F.col("main.n")).alias("outside"))
+             .where("outside > 0").select("hub", "main", blocks_of("inside").alias("inside"), blocks_of("outside").alias("outside")))
+    is_main = F.col("label") == F.col("main")
+    own = F.when(is_main, F.col("outside") + F.pmod(F.hash("rep"), F.col("inside"))).otherwise(F.pmod(F.hash("rep"), F.col("outside")))
+    partners = F.col("outside") + F.when(is_main, 0).otherwise(F.col("inside"))
+    across = materialize(labelled.join(apart, "hub")
+                         .select("rep", "hub", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
+                         .select("rep", "hub", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                                 (F.col("own") > F.col("other")).alias("second")), "apart")
+    if not across.isEmpty():
+        known = components.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        components = connected_components(None, known.unionByName(find_links(source, across, words, percent)))
 
     grouped = (classes.where("copies > 1").select(*same_set, "rep"))
     component = F.coalesce("component", "rep", "id")
