@@ -87,83 +87,86 @@ def quarantine_line_scores(spark: SparkSession, data_dir: str, target: str | Non
     return read_stage(spark, target, schema=found.schema)
 
 
-def _metric(table: str, rule: str, rows: DataFrame) -> DataFrame:
-    """A one-row (table_name, rule, rows) frame from a one-row, one-column count."""
-    return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                       F.col(rows.columns[0]).cast("bigint").alias("rows"))
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows with their number ``_n``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, from one grouped count."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return copies.agg(F.coalesce(F.sum("_c") - F.count(F.lit(1)), F.lit(0)).alias("x"))
+def _rows_where(cond: Column) -> Column:
+    """How many rows meet ``cond``, over distinct rows with their number."""
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
 
 
-def _repeated_ids(df: DataFrame) -> DataFrame:
-    return df.agg((F.count("game_id") - F.count_distinct("game_id")).alias("x"))
+def _repeated_rows() -> Column:
+    return F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row")
 
 
-def _without_line_score(df: DataFrame, line_ids: DataFrame) -> DataFrame:
-    return df.join(line_ids, "game_id", "left_anti").agg(F.count(F.lit(1)).alias("x"))
+def _repeated_ids() -> Column:
+    return (_rows_where(F.col("game_id").isNotNull()) - F.count_distinct("game_id")).alias("repeated_game_id")
+
+
+def _metrics(table: str, counts: DataFrame) -> DataFrame:
+    """(table_name, rule, rows) from one row with a count for each rule."""
+    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(rule).cast("bigint").alias("rows")) for rule in counts.columns])))
 
 
 def raw_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table break each data rule, before any cleaning."""
     raw = RawTables(spark, data_dir)
-    ls, gs, game, off, seasons = (raw.line_score, raw.game_summary, raw.game, raw.officials,
-                                  raw.all_seasons)
-    line_ids = ls.where(F.col("game_id").isNotNull()).select("game_id").distinct()
-    ls_counts = ls.agg(
-        F.count(F.when(F.col("game_id").isNull(), 1)).alias("null_game_id"),
-        F.count(F.when(_bad_team_id(), 1)).alias("bad_team_id"),
-        F.count(F.when(_incomplete_report(), 1)).alias("incomplete"),
-        F.count(F.when(F.col("pts_home") == F.col("pts_away"), 1)).alias("tied_score"))
+    others = {"game_summary": raw.game_summary, "game": raw.game, "officials": raw.officials}
     player_cols = ["player_name", "team_abbreviation", "country", "gp", "pts", "reb", "ast",
                    "net_rating", "usg_pct", "season"]
     doubles = {"pts", "reb", "ast", "net_rating", "usg_pct"}
-    player_incomplete = seasons.agg(F.count(F.when(
-        _any([is_blank(c) if c in doubles else F.col(c).isNull() for c in player_cols]), 1)).alias("x"))
+    player_incomplete = _any([is_blank(c) if c in doubles else F.col(c).isNull() for c in player_cols])
+
+    ids = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table_name"), "game_id") for name, df in others.items()])
+    line_ids = raw.line_score.where(F.col("game_id").isNotNull()).select("game_id").distinct().withColumn("known", F.lit(True))
+    unknown = (ids.groupBy("table_name", "game_id").agg(F.count(F.lit(1)).alias("_n")).join(line_ids, "game_id", "left")
+               .agg(*[_rows_where((F.col("table_name") == name) & F.col("known").isNull()).alias(name) for name in others]))
     parts = [
-        *[_metric("line_score", rule, ls_counts.select(rule))
-          for rule in ("null_game_id", "bad_team_id", "incomplete", "tied_score")],
-        _metric("line_score", "repeated_row", _repeated_rows(ls)),
-        _metric("line_score", "repeated_game_id", _repeated_ids(ls)),
-        _metric("game_summary", "repeated_game_id", _repeated_ids(gs)),
-        _metric("game_summary", "no_line_score", _without_line_score(gs, line_ids)),
-        _metric("game", "repeated_game_id", _repeated_ids(game)),
-        _metric("game", "no_line_score", _without_line_score(game, line_ids)),
-        _metric("officials", "repeated_row", _repeated_rows(off)),
-        _metric("officials", "no_line_score", _without_line_score(off, line_ids)),
-        _metric("all_seasons", "incomplete", player_incomplete),
-        _metric("all_seasons", "repeated_row", _repeated_rows(seasons.drop("_c0"))),
+        _metrics("line_score", _distinct_rows(raw.line_score).agg(
+            _rows_where(F.col("game_id").isNull()).alias("null_game_id"),
+            _rows_where(_bad_team_id()).alias("bad_team_id"),
+            _rows_where(_incomplete_report()).alias("incomplete"),
+            _rows_where(F.col("pts_home") == F.col("pts_away")).alias("tied_score"),
+            _repeated_rows(), _repeated_ids())),
+        *[_metrics(name, others[name].groupBy("game_id").agg(F.count(F.lit(1)).alias("_n")).agg(_repeated_ids()))
+          for name in ("game_summary", "game")],
+        _metrics("officials", _distinct_rows(raw.officials).agg(_repeated_rows())),
+        unknown.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("table_name"), F.lit("no_line_score").alias("rule"), F.col(name).cast("bigint").alias("rows"))
+            for name in others]))),
+        # The row number in the file tells copies apart, so it is left out.
+        _metrics("all_seasons", _distinct_rows(raw.all_seasons.drop("_c0")).agg(
+            _rows_where(player_incomplete).alias("incomplete"), _repeated_rows())),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _disagreements(rows: DataFrame, checks: list[tuple[str, Column, Column]]) -> DataFrame:
+    """(game_id, check, line_value, other_value) where both values are there and differ."""
+    found = rows.select("game_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), line.alias("line_value"), other.alias("other_value"))
+        for name, line, other in checks])))
+    return found.where(F.col("line_value") != F.col("other_value"))
+
+
 def score_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game reports whose final score disagrees with its periods or with the box score."""
     raw = RawTables(spark, data_dir)
     ls = raw.line_score.where(F.col("game_id").isNotNull())
-    checks = []
-    for s in SIDES:
-        overtime = F.aggregate(F.array(*[F.col(f"pts_ot{i}_{s}") for i in range(1, 11)]),
-                               F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-        periods = reduce(lambda a, b: a + b, [F.col(f"{q}_{s}") for q in QUARTERS]) + overtime
-        rows = ls.select("game_id", F.lit(f"{s}_periods").alias("check"),
-                         F.col(f"pts_{s}").alias("line_value"), periods.alias("other_value"))
-        checks.append(rows.where(F.col("line_value").isNotNull() & F.col("other_value").isNotNull()
-                                 & (F.col("line_value") != F.col("other_value"))))
-    line_pts = ls.select("game_id", "pts_home", "pts_away").distinct()
-    box_pts = (raw.game.where(F.col("game_id").isNotNull())
-               .select("game_id", F.col("pts_home").alias("b_home"), F.col("pts_away").alias("b_away"))
-               .distinct())
-    both = line_pts.join(box_pts, "game_id", "inner")
-    for s in SIDES:
-        rows = both.select("game_id", F.lit(f"box_{s}").alias("check"),
-                           F.col(f"pts_{s}").alias("line_value"), F.col(f"b_{s}").alias("other_value"))
-        checks.append(rows.where(F.col("line_value").isNotNull() & F.col("other_value").isNotNull()
-                                 & (F.col("line_value") != F.col("other_value"))))
-    return reduce(DataFrame.unionByName, checks).distinct()
+
+    def periods(s: str) -> Column:
+        overtime = reduce(lambda a, b: a + b, [F.coalesce(f"pts_ot{i}_{s}", F.lit(0.0)) for i in range(1, 11)])
+        return reduce(lambda a, b: a + b, [F.col(f"{q}_{s}") for q in QUARTERS]) + overtime
+
+    by_period = _disagreements(ls, [(f"{s}_periods", F.col(f"pts_{s}"), periods(s)) for s in SIDES])
+    box = (raw.game.where(F.col("game_id").isNotNull())
+           .select("game_id", *[F.col(f"pts_{s}").alias(f"box_{s}") for s in SIDES]).distinct())
+    both = ls.select("game_id", *[f"pts_{s}" for s in SIDES]).distinct().join(box, "game_id", "inner")
+    by_box = _disagreements(both, [(f"box_{s}", F.col(f"pts_{s}"), F.col(f"box_{s}")) for s in SIDES])
+    return by_period.unionByName(by_box).distinct()
 
 
 def cross_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

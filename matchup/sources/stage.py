@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def holds_parquet(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is there and has Parquet files directly in it."""
+    fs, hpath = _fs(spark, folder)
+    return bool(fs.exists(hpath)) and any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(hpath))
+
+
 def export_single_csv(df: DataFrame, target: str) -> str:
     """Write ``df`` as one headed CSV file at ``target``, replacing an earlier export.
 

@@ -33,7 +33,7 @@ from matchup.operators.dedup import smallest_per_key
 from matchup.plans.league import CLEAN_COLUMNS, add_outcome, clean_reports
 from matchup.session import ensure_checkpoint_dir, join_path, materialize
 from matchup.sources.raw import RAW_SCHEMAS, read_raw
-from matchup.sources.stage import overwrite_partitions, path_exists, read_stage
+from matchup.sources.stage import holds_parquet, overwrite_partitions, path_exists, read_stage
 
 _REPORT_ORDER = [c for c in CLEAN_COLUMNS if c not in ("game_id", "result", "homeresult", "awayresult")]
 STREAM_CLEAN_COLUMNS = CLEAN_COLUMNS + ["game_day"]
@@ -45,11 +45,19 @@ def raw_schema(name: str) -> str:
 
 def report_stream(spark: SparkSession, landing: str, name: str = "line_score",
                   files_per_batch: int | None = None) -> DataFrame:
-    """A stream of raw rows from the Parquet files arriving in ``landing``."""
-    reader = spark.readStream.schema(raw_schema(name))
+    """A stream of raw rows from the Parquet files arriving in ``landing``.
+
+    Times without a time zone are taken as the session's, as when a whole
+    table is read. Whether they have one is seen from the files there at the
+    start; with none there yet, they are taken to have none.
+    """
+    declared = dict(RAW_SCHEMAS[name])
+    found = dict(spark.read.parquet(landing).dtypes) if holds_parquet(spark, landing) else {}
+    plain = {c for c, t in declared.items() if t == "timestamp" and found.get(c, "timestamp_ntz") == "timestamp_ntz"}
+    reader = spark.readStream.schema(", ".join(f"`{c}` {'timestamp_ntz' if c in plain else t}" for c, t in declared.items()))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.parquet(landing).select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in declared.items()])
 
 
 def clean_with_day(reports: DataFrame, game_summary: DataFrame) -> DataFrame:

@@ -97,6 +97,21 @@ def test_late_window_drops_only_late_reports(spark, scratch_dir):
     assert got == {"2020-01-01": (1, 0), "2020-02-01": (1, 0), "2020-01-30": (1, 0), "2020-01-02": (0, 1)}
 
 
+def test_days_do_not_depend_on_the_time_zone(spark, scratch_dir):
+    # Made-up reports at midnight, in files whose times have no time zone.
+    landing = os.path.join(scratch_dir, "landing")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("2020-10-22 00:00:00", 1)], "game_date_est string, game_id bigint")
+        rows.withColumn("game_date_est", F.col("game_date_est").cast("timestamp_ntz")).write.parquet(landing)
+        tables = run_late_window_stream(spark, landing, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck"),
+                                        lateness_days=10)
+        assert [str(r["day"]) for r in tables.day_counts().collect()] == ["2020-10-22"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_supported_games_partition_by_season(spark, small_dir):
     games = League(spark, small_dir).supported
     assert games.where(F.col("season").isNull()).count() == 0
