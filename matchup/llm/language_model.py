@@ -9,9 +9,9 @@ training tokens, which needs counts of every word.
 
 Counts are a distributed aggregate. Frequent words, which by their share of
 all tokens can't be many, go to the tasks with their counts; texts are joined
-with the counts of all others. The softmax learns from a bounded sample of
-texts, in rounds: tasks take gradient steps on their own part of it, and
-their weights are averaged.
+with the counts of all others. The softmax learns from all training texts, in
+rounds: tasks take gradient steps on their own part of them, and their weights
+are averaged in a tree, so that no task reads those of all others.
 """
 
 from __future__ import annotations
@@ -31,10 +31,9 @@ from matchup.session import join_path, materialize
 
 CLASSES = 32
 FEATURES = 4096
-#: Texts, about, that the softmax is trained on, the tasks that share them, and how often these average.
-SAMPLE = 6000
-TASKS = 6
+#: How often the tasks go through their texts and average, and how many weight tables one task averages, about.
 ROUNDS = 4
+FAN_IN = 16
 #: A frequent word has at least one in so many of all tokens; there are no more such words than this.
 FREQUENT = 1 << 16
 SLOTS = 1 << 20
@@ -87,7 +86,9 @@ def class_log_probabilities(weights: np.ndarray, features: np.ndarray) -> np.nda
 
 def _gradient_steps(shared, step: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n = shared.value.copy(), 0
+        weights = shared.value.copy()
+        # A row counts once without any use, so that one that nobody used keeps its weights.
+        uses = np.ones(len(weights))
         for batch in (part for whole in batches for part in parts(whole, "text", 1 << 18)):
             tokens = tokenise(batch.column("text"))
             features = context_features(tokens)
@@ -95,44 +96,51 @@ def _gradient_steps(shared, step: float):
                 rows, kinds = features[:, at:at + 4096], tokens.kinds[at:at + 4096]
                 slope = -np.exp(class_log_probabilities(weights, rows))
                 slope[np.arange(len(kinds)), kinds] += 1
-                for row in rows:
+                # Numbers this short are sorted by their digits, which is several times faster.
+                for row in rows.astype(np.uint16):
                     order = np.argsort(row, kind="stable")
-                    used, first = np.unique(row[order], return_index=True)
-                    total = np.add.reduceat(slope[order], first, axis=0)
-                    times = np.diff(np.append(first, len(row)))[:, None]
+                    ranked = row[order]
+                    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+                    used, times = ranked[first], np.diff(np.append(first, len(row)))[:, None].astype(np.float32)
                     # A row that applies often moves by about its mean gradient, a rare one by less.
-                    weights[used] += step * total / (times + 10.0)
-                n += len(kinds)
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary()), pa.array([n])], names=["weights", "n"])
+                    weights[used] += np.add.reduceat(slope[order], first, axis=0) * (np.float32(step) / (times + 10))
+                    uses[used] += times[:, 0]
+        yield _packed(weights, uses)
     return run
 
 
+def _packed(weights: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([weights.astype(np.float32).tobytes()], pa.binary()), pa.array([uses.tobytes()], pa.binary())],
+                                      names=["weights", "uses"])
+
+
 def _mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, n = 0.0, 0
+    """The mean of weight tables, row by row, each counting by how often it used the row."""
+    total, uses = 0.0, 0.0
     for batch in batches:
-        for weights, tokens in zip(batch.column("weights"), batch.column("n").to_pylist(), strict=True):
-            total = total + np.frombuffer(weights.as_buffer(), np.float32) * np.float64(tokens)
-            n += tokens
-    if n:
-        yield pa.RecordBatch.from_arrays([pa.array([(total / n).astype(np.float32).tobytes()], pa.binary())], names=["weights"])
+        for weights, n in zip(batch.column("weights"), batch.column("uses"), strict=True):
+            n = np.frombuffer(n.as_buffer())
+            total = total + np.frombuffer(weights.as_buffer(), np.float32).reshape(len(n), -1) * n[:, None]
+            uses = uses + n
+    if np.any(uses):
+        yield _packed(total / uses[:, None], uses)
 
 
-def train_classes(texts: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Softmax weights (context features by classes) learnt from about ``sample`` of the texts."""
+def train_classes(texts: DataFrame) -> np.ndarray:
+    """Softmax weights (context features by classes) learnt from all of the texts."""
     spark = texts.sparkSession
-    share = sample / max(texts.count(), 1)
-    # Copies of one text are chosen together, however many there are; one of them is enough.
-    chosen = materialize(texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
-                         .repartition(TASKS, F.xxhash64("text")), "sample")
     weights = np.zeros((CLASSES * CLASSES + FEATURES, CLASSES), np.float32)
+    tasks = texts.rdd.getNumPartitions()
     for turn in range(ROUNDS):
         steps = _gradient_steps(spark.sparkContext.broadcast(weights), 1.0 / (1 + turn))
-        found = (chosen.repartition(TASKS, F.xxhash64("text", F.lit(turn))).mapInArrow(steps, "weights binary, n long")
-                 .repartition(1).mapInArrow(_mean_weights, "weights binary").first())
-        if found is None:
+        found, tables = texts.select("text").mapInArrow(steps, "weights binary, uses binary"), tasks
+        while tables > 1:
+            tables = -(-tables // FAN_IN)
+            found = found.repartition(tables).mapInArrow(_mean_weights, "weights binary, uses binary")
+        mean = found.first()
+        if mean is None:
             break
-        weights = np.frombuffer(found["weights"], np.float32).reshape(weights.shape)
+        weights = np.frombuffer(mean["weights"], np.float32).reshape(weights.shape)
     return weights
 
 

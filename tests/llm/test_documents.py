@@ -157,6 +157,16 @@ def test_scores(spark, docs, odd):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_every_text_trains_the_classes(spark):
+    # Made-up texts: very many copies of one, and a few with words of their own.
+    few = [f"first{i} second{i}" for i in range(40)]
+    table = spark.range(20_000).selectExpr("'a b' as text").union(spark.createDataFrame([(t,) for t in few], "text string"))
+    weights = language_model.train_classes(table)
+    tokens = language_model.tokenise(language_model.pa.array(few))
+    after_first = language_model.context_features(tokens)[1, 1::3]
+    assert (np.abs(weights[after_first]).max(axis=1) > 0).all()
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, odd):
     table = spark.read.parquet(f"{small_dir}/documents.parquet").unionByName(odd.select("doc_id", "text", "lang"), allowMissingColumns=True)
     sizes = [table.count()]
