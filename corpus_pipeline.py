@@ -17,28 +17,34 @@ from matchup.llm.secrets import find_secrets, redact
 from matchup.session import join_path, materialize
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in the single column of ``ids``; a null is equal to a null."""
-    ids = ids.toDF("_wanted")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_wanted"]), "left_semi")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """(row, text): each row as one value, which an operator takes as its id and returns beside what it found.
+
+    Ids may be missing or repeated, so a finding could not be traced to its row by them.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages that the labelled documents have."""
-    found = identify_languages(docs, fit_languages(docs))
-    return _only(docs, found.where(~F.col("rejected")).select("doc_id"))
+    found = identify_languages(_whole_rows(docs), fit_languages(docs), doc_id="row")
+    return found.where(~F.col("rejected")).select("doc_id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
-    kept = _only(docs, near_duplicates(docs).where("kept").select("doc_id"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    """Keep the row with the smallest id of each group of near duplicates, and one of repeated rows."""
+    # Stored, so that a row keeps its number however often it is read.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no passage of a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(join_path(sf_dir, "benchmark.parquet")))
-    return _only(docs, found.where(F.size("hits") == 0).select("doc_id"))
+    found = find_contamination(_whole_rows(docs), spark.read.parquet(join_path(sf_dir, "benchmark.parquet")), doc_id="row")
+    return found.where(F.size("hits") == 0).select("doc_id.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -182,9 +182,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       T.StructField("bands", T.ArrayType(T.LongType()))])), "sketches")
 
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = materialize(sketches.where("id is not null and n_shingles > 0").groupBy(*same_set)
-                          .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")),
-                          "copies")
+    # Rows without an id count as copies, but can't stand for the others.
+    classes = materialize(sketches.where("n_shingles > 0").groupBy(*same_set)
+                          .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+                          .where("rep is not null"), "copies")
     banded = classes.select("rep", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
     members = materialize(banded.join(hubs, "band").select("hub", "rep").distinct(), "candidates")

@@ -54,6 +54,12 @@ def test_near_duplicates(request, which):
                for r in found if r.doc_id is not None)
 
 
+def test_copy_without_an_id_is_not_kept(spark):
+    table = spark.createDataFrame([(1, "alpha beta"), (None, "alpha beta"), (None, "gamma")], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(table).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == Counter([(1, 1, True), (None, 1, False), (None, None, True)])
+
+
 def test_large_group_is_compared_in_blocks(spark):
     # Each of these made-up texts shares all but a few words with the next one, but little with the last.
     words = [f"w{i}" for i in range(400)]
@@ -167,6 +173,21 @@ def test_every_text_trains_the_classes(spark):
     assert (np.abs(weights[after_first]).max(axis=1) > 0).all()
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_pipeline_decides_by_row(spark, small_dir, doc_id):
+    leak = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("length(text) > 100").first().text
+    # Made-up rows that share an id, or have none.
+    clean = "a quiet morning by the river with nobody else around to see it"
+    near = " ".join(f"word{i}" for i in range(60))
+    table = spark.createDataFrame([(doc_id, t, "en") for t in (clean, leak, "123 456", near, near + " more")], "doc_id long, text string, lang string")
+
+    def left(stage):
+        return sorted(r.text for r in stage(spark, table, small_dir).collect())
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted([clean, "123 456", near, near + " more"])
+    assert "123 456" not in left(corpus_pipeline.drop_unknown_languages)
+    assert len([t for t in left(corpus_pipeline.drop_near_duplicates) if t.startswith(near)]) == 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir, odd):
     table = spark.read.parquet(f"{small_dir}/documents.parquet").unionByName(odd.select("doc_id", "text", "lang"), allowMissingColumns=True)
     sizes = [table.count()]
