@@ -114,7 +114,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
         centres = cluster(_vectors(counts, idf), centroids)
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centres)})
 
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Copies of a text count once, as they do in the sample.
+    distinct = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    counts = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     share = F.create_map(*(F.lit(x) for lang_, n in sorted(counts.items()) for x in (lang_, min(1.0, sample / n))))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     # Copies of one text are chosen together, however many there are; one of them is enough.

@@ -98,6 +98,14 @@ def test_languages(spark, small_dir, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, language.fit_languages(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_language_with_many_copies_is_learnt(spark):
+    # Made-up texts: each language has two of them, one language in very many copies.
+    few = spark.createDataFrame([("el río está muy cerca de la casa", "es"), ("los niños juegan en la calle", "es")], "text string, lang string")
+    many = spark.range(400_000).selectExpr("if(id % 2 = 0, 'the river is close to the house', 'children play in the street') as text", "'en' as lang")
+    model = language.fit_languages(few.union(many))
+    assert set(model.languages) == {"en", "es"}
+
+
 def test_secrets_and_ledger(spark, odd, scratch_dir):
     found = {r.doc_id: r.findings for r in secrets.find_secrets(odd).collect()}
     text = dict(ODD)[11]
