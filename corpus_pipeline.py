@@ -1,7 +1,8 @@
 """Cleaning a document corpus for training: five stages, each stored before the next one reads it.
 
 The stages work on a table like ``documents`` (doc_id, text and any other
-columns). All but the last keep its columns; the last one returns token ids.
+columns). All but the last keep its columns; the last one returns token ids
+and their source bytes.
 """
 
 from __future__ import annotations
@@ -57,8 +58,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, and the text that a model reads in them."""
-    return encode_texts(docs, default_model(), spans=False, decoded=True)
+    """The token ids of every document, the source bytes of each, and the text that a model reads in them."""
+    return encode_texts(docs, default_model(), decoded=True)
 
 
 STAGES = [

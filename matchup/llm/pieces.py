@@ -203,11 +203,11 @@ def decode_ids(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFra
 
 
 def piece_digests(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
-    """Per document: its number of ids, and digests of the ids and of the text they decode to."""
-    encoded = encode_texts(spark.read.parquet(join_path(data_dir, "documents.parquet")), model_file, spans=False, decoded=True)
+    """Per document: its number of ids, and digests of the ids, of the text they decode to and of their source bytes."""
+    encoded = encode_texts(spark.read.parquet(join_path(data_dir, "documents.parquet")), model_file, decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), F.xxhash64("starts", "ends").alias("spans_xxhash64"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,13 @@ def test_pieces(docs, odd):
     assert Counter((r.doc_id, r.decoded) for r in back.collect()) == Counter((i, t or "") for i, t in ODD)
 
 
+def test_encoding_jobs_return_spans(spark, small_dir, docs):
+    whole = {r.doc_id: r.spans for r in pieces.encode_texts(docs, pieces.default_model())
+             .selectExpr("doc_id", "xxhash64(starts, ends) as spans").collect()}
+    assert {r.doc_id: r.spans_xxhash64 for r in pieces.document_pieces(spark, small_dir).collect()} == whole
+    assert {"starts", "ends"} <= set(corpus_pipeline.encode(spark, docs, small_dir).columns)
+
+
 def test_character_map_and_spans():
     proto = pieces.sentencepiece_model_pb2.ModelProto.FromString(open(pieces.default_model(), "rb").read())
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
