@@ -43,6 +43,21 @@ def passes_mod_97(account: Column) -> Column:
     return value == 1
 
 
+#: Characters of an account number by country.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "PT|ST", 26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC"}
+
+
+def _printed_accounts() -> str:
+    """Account numbers in groups of four. The country's length tells where one ends and the next word starts."""
+    def groups(n: int) -> str:
+        return rf"(?:\x20[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf"\x20[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    known = [rf"(?:{countries})[0-9]{{2}}{groups(n)}" for n, countries in _ACCOUNT_LENGTHS.items()]
+    return "|".join([*known, r"[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?"])
+
+
 class Kind(NamedTuple):
     """What one kind of personal data looks like, how a match is confirmed, and words that go with it."""
 
@@ -63,7 +78,8 @@ KINDS = (
          lambda m: F.length(_digits(m)).between(12, 19) & passes_luhn(_digits(m)), 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", passes_mod_97, 0.8, "iban|bank|account"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:[A-Z0-9]{{15,34}}|{_printed_accounts()})(?![A-Za-z0-9])",
+         lambda m: passes_mod_97(F.regexp_replace(m, " ", "")), 0.8, "iban|bank|account"),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 40

@@ -161,6 +161,14 @@ def test_personal_data(odd):
     assert not any(found[i] for i in found if i != 10)
 
 
+def test_account_numbers_in_both_forms(spark):
+    # Made-up account numbers, with and without spaces, some with a capital word or a number after them; the last has a wrong digit.
+    accounts = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 33"]
+    table = spark.createDataFrame([(i, f"pay {a}{after}") for i, a in enumerate(accounts) for after in ("", " BANK", " 2024.")], "doc_id long, text string")
+    for r in personal_data.find_personal_data(table).collect():
+        assert [(f.start, f.end) for f in r.findings if f.kind == "iban"] == ([(4, 4 + len(accounts[r.doc_id]))] if r.doc_id < 3 else [])
+
+
 def test_scores(spark, docs, odd):
     table = docs.unionByName(odd.select("doc_id", "text")).withColumn("held_out", language.held_out("doc_id", 5, 1))
     rows = table.collect()
