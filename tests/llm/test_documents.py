@@ -190,12 +190,30 @@ def test_every_text_trains_the_classes(spark):
     # Made-up texts: very many copies of one, and a few with words of their own.
     few = [f"first{i} second{i}" for i in range(40)]
     table = spark.range(20_000).selectExpr("'a b' as text").union(spark.createDataFrame([(t,) for t in few], "text string"))
-    weights = language_model.train_classes(table)
+    weights, _ = language_model.train_weights(table, np.zeros(language_model.CLASSES * language_model.LEAVES, np.float32))
     tokens = language_model.tokenise(language_model.pa.array(few))
     after_first = language_model.context_features(tokens)[1, 1::3]
     assert (np.abs(weights[after_first]).max(axis=1) > 0).all()
 
 
+def test_context_tells_words_of_a_class_apart(spark):
+    # Made-up words with the same last letters, each after a word of its own.
+    texts = [("red xabc", False), ("blue yabc", False)] * 200 + [("red xabc", True), ("red yabc", True)]
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(texts)], "doc_id long, text string, held_out boolean").coalesce(1)
+    likely, unlikely = (r for r in language_model.score_texts(table).where("held_out").orderBy("doc_id").collect())
+    assert likely.base_score == pytest.approx(unlikely.base_score) and likely.score > unlikely.score + 0.3
+
+
+def test_class_shares_add_up():
+    rng = np.random.default_rng(1)
+    sizes = rng.integers(0, 3, language_model.CLASSES * language_model.LEAVES).astype(float)
+    leaves = 5 * language_model.LEAVES + np.arange(language_model.LEAVES)
+    forks = language_model.find_forks(leaves, np.tile([[3], [2000], [4000], [9000]], len(leaves)))
+    second = language_model.second_side(rng.normal(size=1 << language_model.FORK_BITS), language_model.fork_odds(sizes), forks)
+    chances = np.where(forks.sides == 1, second, 1 - second).prod(axis=0)
+    assert chances[sizes[leaves] > 0].sum() == pytest.approx(1) and chances.sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("doc_id", [None, 7])
 def test_pipeline_decides_by_row(spark, small_dir, doc_id):
     leak = spark.read.parquet(f"{small_dir}/benchmark.parquet").where("length(text) > 100").first().text
