@@ -64,9 +64,9 @@ def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "em
 
 def neighbour_graph(x: np.ndarray, edges: int) -> np.ndarray:
     """For each row of ``x``, the ``edges`` other rows with the largest inner products."""
-    found = []
-    for i in range(0, len(x), 1024):
-        scores = x[i:i + 1024] @ x.T
+    found, rows = [], (1 << 21) // len(x) + 1
+    for i in range(0, len(x), rows):
+        scores = x[i:i + rows] @ x.T
         scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
         found.append(np.argpartition(-scores, edges - 1, axis=1)[:, :edges])
     return np.vstack(found)

@@ -23,6 +23,8 @@ LEAST_COUNT = 5
 #: A variant's form is so many times as frequent, at least.
 TIMES = 5
 LEAST_SYMBOLS = 8
+#: Words whose neighbourhoods one task generates, about.
+TASK_WORDS = 50_000
 
 
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -67,7 +69,9 @@ def near_words(words: DataFrame, symbols: int) -> DataFrame:
     ``symbols`` changes the time only: fewer make smaller neighbourhoods, more make fewer false proposals.
     """
     reduced = materialize(words.where(F.length("word") > 0).select("word", "n", _reduced("word", symbols).alias("reduced")), "words")
-    asking = reduced.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("reduced").alias("a_reduced"),
+    # A neighbourhood is tens of times as large as its word, so few and small files still make many tasks.
+    dealt = reduced.repartition(reduced.count() // TASK_WORDS + 1)
+    asking = dealt.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("reduced").alias("a_reduced"),
                             F.explode(_neighbourhood("reduced", symbols)).alias("reduced"))
     held = reduced.select(F.col("word").alias("b"), F.col("n").alias("b_n"), "reduced")
     once = (F.col("reduced") != F.col("a_reduced")) | (F.col("a") < F.col("b"))
@@ -86,6 +90,8 @@ def spelling_variants(words: DataFrame, times: float = TIMES, symbols: int | Non
     the word itself if it has none. ``n_near`` counts the words one edit away.
     The number of ``symbols`` follows from the number of words unless given.
     """
+    if times <= 1:
+        raise ValueError("a form must be more frequent than its variant")
     if symbols is None:
         # So many that a word of six letters has no more namesakes in a larger vocabulary.
         symbols = max(LEAST_SYMBOLS, min(26, round(words.count() ** (1 / 6))))
