@@ -5,10 +5,12 @@ features, weighted by TF-IDF and scaled to length one. Letters count in lower
 case and everything between words as one space. Each language is described by
 a few centroids, so that one with several kinds of text isn't averaged into a
 single point. The nearest centroid by cosine names the language, and a text too
-far from all of them is rejected.
+far from all of them is rejected. How far is too far depends on the language and
+on the text's length, for a short text is far even from its own language. Both
+are learnt from texts that the centroids haven't seen.
 
-Document frequencies cover all training texts. The centroids are fitted on a
-bounded sample of ``SAMPLE`` texts per language, one task per language.
+Document frequencies cover all training texts. Centroids and limits are fitted on
+a bounded sample of ``SAMPLE`` texts per language, one task per language.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +31,13 @@ from matchup.session import join_path
 
 FEATURES = 4096
 CENTROIDS = 3
-#: Texts per language, about, that the centroids are fitted on.
+#: Texts per language, about, that the centroids and limits are fitted on.
 SAMPLE = 300
-#: Cosine below which a text is in none of the languages. Even texts of one
-#: word stay above it in their own language, and long ones in others below.
-REJECT_BELOW = 0.05
+#: A text is rejected below this part of the cosine that all but a twentieth of
+#: the known texts of its length reach.
+LEEWAY = 0.5
+#: Classes of length, each up to twice as long as the one before.
+LENGTHS = 14
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, np.uint32)
@@ -61,8 +66,12 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(max=LENGTHS - 1)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in parts(whole, "text")):
+    for batch in (part for whole in batches for part in parts(whole, "text", 1 << 20)):
         for i in range(0, batch.num_rows, 256):
             yield batch.slice(i, 256)
 
@@ -87,12 +96,35 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def cosine_limits(texts: list[str], centres: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each class of length, the cosine below which a text isn't in the language of ``texts`` and ``centres``.
+
+    Each text is also measured by pieces of every length from its middle, for
+    there may be no short or no long texts. A class without any has the limit of
+    the one before.
+    """
+    pieces = {text[max(0, len(text) // 2 - half):len(text) // 2 + half] for text in texts for half in 1 << np.arange(LENGTHS)} | set(texts)
+    cosine, length = [], []
+    for block in _blocks([pa.record_batch({"text": pa.array(sorted(pieces), pa.string())})]):
+        counts = count_trigrams(block.column("text"))
+        some = counts.any(axis=1)
+        cosine.append((_vectors(counts, idf) @ centres.T).max(axis=1)[some])
+        length.append(_length_class(counts)[some])
+    cosine, length = np.concatenate(cosine), np.concatenate(length)
+    limits = np.zeros(LENGTHS)
+    for i in range(LENGTHS):
+        known = cosine[length == i]
+        limits[i] = LEEWAY * np.quantile(known, 0.05) if len(known) else limits[max(i - 1, 0)]
+    return limits
+
+
 class LanguageModel(NamedTuple):
-    """Centroids with the language of each, and the weight of every feature."""
+    """Centroids with the language of each, the weight of every feature, and each centroid's lowest cosine by length."""
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    limits: np.ndarray
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE,
@@ -106,13 +138,19 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     found = (rows.select("text").mapInArrow(_document_frequencies, "feature long, n long")
              .groupBy("feature").agg(F.sum("n").alias("n")).orderBy("feature").toArrow()["n"].to_numpy())
     if not len(found) or not found[-1]:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros((0, LENGTHS)))
     idf = (np.log((1 + found[-1]) / (1 + found[:-1])) + 1).astype(np.float32)
 
     def fit(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = np.vstack([count_trigrams(pa.array(texts["text"].iloc[i:i + 256], pa.string())) for i in range(0, len(texts), 256)])
+        texts = texts.sort_values("text", kind="stable")
+        # Every third text is for the limits, so that these aren't measured on what the centroids have seen.
+        seen = texts["text"][np.arange(len(texts)) % 3 < 2]
+        unseen = texts["text"][np.arange(len(texts)) % 3 == 2]
+        counts = np.vstack([count_trigrams(pa.array(seen.iloc[i:i + 256], pa.string())) for i in range(0, len(seen), 256)])
         centres = cluster(_vectors(counts, idf), centroids)
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centres)})
+        # Too few texts say nothing about how far others may be.
+        limits = cosine_limits(unseen.tolist(), centres, idf) if len(unseen) >= 10 else np.zeros(LENGTHS)
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centres), "limits": [limits] * len(centres)})
 
     # Copies of a text count once, as they do in the sample.
     distinct = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
@@ -121,9 +159,36 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     # Copies of one text are chosen together, however many there are; one of them is enough.
     fitted = (rows.where(chosen).distinct().groupBy("lang")
-              .applyInPandas(fit, "lang string, centroid array<float>").toPandas()
+              .applyInPandas(fit, "lang string, centroid array<float>, limits array<double>").toPandas()
               .sort_values("lang", kind="stable"))
-    return LanguageModel(fitted["lang"].tolist(), np.vstack(fitted["centroid"]).astype(np.float32), idf)
+    return LanguageModel(fitted["lang"].tolist(), np.vstack(fitted["centroid"]).astype(np.float32), idf, np.vstack(fitted["limits"]))
+
+
+def language_of(spark: SparkSession, text: str, model: LanguageModel) -> Column:
+    """(lang_pred, score, rejected) of the texts in column ``text``; other columns of the table don't leave Spark for it."""
+    shared = spark.sparkContext.broadcast(model)
+    result = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
+
+    @F.arrow_udf(result)
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        languages, centroids, idf, limits = shared.value
+        names = pa.array([*languages, UNKNOWN], pa.string())
+        for texts in batches:
+            found = [pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))]
+            for batch in _blocks([pa.record_batch({"text": texts})]):
+                letters = pc.match_substring_regex(batch.column("text"), r"\p{L}").fill_null(False)
+                known = letters.to_numpy(zero_copy_only=False) & bool(languages)
+                nearest, score, limit = np.full(len(known), len(languages)), np.zeros(len(known)), np.zeros(len(known))
+                if known.any():
+                    counts = count_trigrams(batch.column("text"))
+                    cosine = _vectors(counts, idf) @ centroids.T
+                    nearest[known] = cosine.argmax(axis=1)[known]
+                    score[known] = cosine.max(axis=1).clip(0, 1)[known]
+                    limit[known] = limits[nearest[known], _length_class(counts)[known]]
+                found.append(pa.StructArray.from_arrays([names.take(pa.array(nearest)), pa.array(score), pa.array(~known | (score < limit))], fields=list(found[0].type)))
+            yield pa.concat_arrays(found)
+
+    return identify(text)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,24 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
     is null or has no letter is ``und`` with score 0 and rejected. Ties go to
     the language first in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, centroids, idf = shared.value
-        for batch in _blocks(batches):
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(languages)
-            similar = _vectors(count_trigrams(batch.column("text")), idf) @ centroids.T if languages else np.zeros((batch.num_rows, 1))
-            nearest, score = similar.argmax(axis=1), np.where(known, similar.max(axis=1).clip(0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([languages[i] if k else UNKNOWN for i, k in zip(nearest, known, strict=True)], pa.string()),
-                 pa.array(score.astype(float)), pa.array(~known | (score < REJECT_BELOW))],
-                names=["doc_id", "lang_pred", "score", "rejected"])
-
-    source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"),
-                         F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return source.mapInArrow(run, T.StructType([
-        T.StructField("doc_id", source.schema["id"].dataType), T.StructField("lang_pred", T.StringType()),
-        T.StructField("score", T.DoubleType()), T.StructField("rejected", T.BooleanType())]))
+    return docs.select(F.col(doc_id).alias("doc_id"), language_of(docs.sparkSession, text, model).alias("found")).select("doc_id", "found.*")
 
 
 def held_out(doc_id: str, folds: int, fold: int):

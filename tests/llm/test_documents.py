@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchup.llm import decontamination, language, language_model, near_duplicates, personal_data, pieces, secrets
@@ -98,6 +99,17 @@ def test_languages(spark, small_dir, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, language.fit_languages(labelled.limit(0))).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_unknown_language_is_rejected(spark, small_dir, left_out):
+    table = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet").where("n_chars > 200")
+    out = language.held_out("doc_id", 4, 2)
+    model = language.fit_languages(table.where(~out & (F.col("lang") != left_out)))
+    found = table.where(out | (F.col("lang") == left_out)).select(
+        (F.col("lang") == left_out).alias("unknown"), language.language_of(spark, "text", model)["rejected"].cast("int").alias("rejected"))
+    shares = {r.unknown: r.share for r in found.groupBy("unknown").agg(F.avg("rejected").alias("share")).collect()}
+    assert shares[True] >= 0.9 and shares[False] <= 0.02
+
+
 def test_language_with_many_copies_is_learnt(spark):
     # Made-up texts: each language has two of them, one language in very many copies.
     few = spark.createDataFrame([("el río está muy cerca de la casa", "es"), ("los niños juegan en la calle", "es")], "text string, lang string")
