@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup.llm.decontamination import find_contamination
-from matchup.llm.language import fit_languages, identify_languages
+from matchup.llm.language import fit_languages, language_of
 from matchup.llm.near_duplicates import near_duplicates
 from matchup.llm.pieces import default_model, encode_texts
 from matchup.llm.secrets import find_secrets, redact
@@ -28,8 +28,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in one of the languages that the labelled documents have."""
-    found = identify_languages(_whole_rows(docs), fit_languages(docs), doc_id="row")
-    return found.where(~F.col("rejected")).select("doc_id.*")
+    return docs.where(~language_of(spark, "text", fit_languages(docs))["rejected"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
