@@ -19,6 +19,7 @@ a lost executor recomputes from those files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +207,18 @@ def ingest(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = "parquet"
     return _counts(spark, out_dir, INGEST_TABLES)
 
 
+def write_results(league: League, store: Callable[[str, DataFrame], DataFrame]) -> None:
+    """Write the six result tables; ``store`` writes one under its name and returns it as read back.
+
+    The differences join the stored tables, so the statistics are not recomputed.
+    """
+    player, org = store("player_stats", league.player_stats), store("org_stats", league.org_stats)
+    ref_player, ref_org = store("ref_player", league.official_player_stats), store("ref_org", league.official_org_stats)
+    keys = ["official_id", "official_name"]
+    store("player_diff", career_difference(ref_player, player, [*keys, "player_name"], "player_name"))
+    store("org_diff", career_difference(ref_org, org, [*keys, "org"], "org"))
+
+
 def analysis(spark: SparkSession, stage_dir: str, out_dir: str) -> DataFrame:
     """Run the analysis job over the ingest tables in ``stage_dir``; returns (table_name, rows)."""
     ensure_checkpoint_dir(spark)
@@ -214,18 +227,11 @@ def analysis(spark: SparkSession, stage_dir: str, out_dir: str) -> DataFrame:
     def out(name: str) -> str:
         return join_path(out_dir, name)
 
-    write_stage(league.player_stats, out("player_stats"))
-    write_stage(league.org_stats, out("org_stats"))
-    write_stage(league.official_player_stats, out("ref_player"))
-    write_stage(league.official_org_stats, out("ref_org"))
-    # The differences join the written tables, so the statistics are not recomputed.
-    written = {n: read_stage(spark, out(n)) for n in ANALYSIS_TABLES[:4]}
-    write_stage(career_difference(written["ref_player"], written["player_stats"],
-                                  ["official_id", "official_name", "player_name"], "player_name"),
-                out("player_diff"))
-    write_stage(career_difference(written["ref_org"], written["org_stats"],
-                                  ["official_id", "official_name", "org"], "org"),
-                out("org_diff"))
+    def store(name: str, df: DataFrame) -> DataFrame:
+        write_stage(df, out(name))
+        return read_stage(spark, out(name))
+
+    write_results(league, store)
     return _counts(spark, out_dir, ANALYSIS_TABLES)
 
 

@@ -159,3 +159,11 @@ class RawTables:
     @property
     def team(self) -> DataFrame:
         return self.table("team")
+
+
+class GivenTables(RawTables):
+    """Raw tables handed over as DataFrames, by name, such as the rows of one season."""
+
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self._tables = {name: _bind(df, name, lenient=False) for name, df in tables.items()}
