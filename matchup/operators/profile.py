@@ -14,7 +14,8 @@ other type) they describe the frequencies of its distinct values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ def _as_text(field: T.StructField) -> F.Column:
     return c.cast("string")
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, num, txt, frequency) for every distinct value of every column, null included.
+def _cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, num, txt): every value of the columns in a row of its own, null included.
 
     Numeric columns fill ``num`` (as double) and keep their text form in
     ``txt``; other columns fill ``txt`` only.
@@ -51,28 +52,14 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     numeric = set(numeric_columns(df))
     cells = []
     for c in columns:
-        f = fields[c]
         num = F.col(f"`{c}`").cast("double") if c in numeric else F.lit(None).cast("double")
-        cells.append(F.struct(F.lit(c).alias("column"), num.alias("num"), _as_text(f).alias("txt")))
-    return (df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-            .groupBy("column", "num", "txt").agg(F.count(F.lit(1)).alias("frequency")))
+        cells.append(F.struct(F.lit(c).alias("column"), num.alias("num"), _as_text(fields[c]).alias("txt")))
+    return df.select(F.inline(F.array(*cells)))
 
 
-def _lower_median(freq: DataFrame, value: str, weight: str, total: DataFrame) -> DataFrame:
-    """Per column: the smallest ``value`` with at least half of the weight at or below it."""
-    cum = running_total(freq, ["column"], [value], weight, out="_cum")
-    return (cum.join(total, "column", "inner").where(2 * F.col("_cum") >= F.col("_total"))
-            .groupBy("column").agg(F.min(value).alias("median")))
-
-
-def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Profile ``columns`` of ``df`` (all columns by default); one row per column."""
-    ensure_checkpoint_dir(df.sparkSession)
-    columns = list(columns or df.columns)
-    numeric = [c for c in columns if c in set(numeric_columns(df))]
-    order = {c: i for i, c in enumerate(columns)}
-
-    # Pass 1: counts and moments in one aggregate.
+def _moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(position, column, kind, rows, non_null, v_mean, v_sd, v_min, v_max) of the columns, in one aggregate."""
+    numeric = set(numeric_columns(df))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         col = F.col(f"`{c}`")
@@ -81,50 +68,77 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             d = col.cast("double")
             aggs += [F.avg(d).alias(f"mean{i}"), F.stddev_samp(d).alias(f"sd{i}"),
                      F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}")]
-    wide = df.agg(*aggs)
     none = F.lit(None).cast("double")
     per_column = []
     for i, c in enumerate(columns):
         is_num = c in numeric
         per_column.append(F.struct(
+            F.lit(i).alias("position"),
             F.lit(c).alias("column"),
             F.lit("numeric" if is_num else "frequency").alias("kind"),
             F.col("_rows").cast("bigint").alias("rows"),
             F.col(f"nn{i}").cast("bigint").alias("non_null"),
-            (F.col(f"mean{i}") if is_num else none).alias("v_mean"),
-            (F.col(f"sd{i}") if is_num else none).alias("v_sd"),
-            (F.col(f"min{i}") if is_num else none).alias("v_min"),
-            (F.col(f"max{i}") if is_num else none).alias("v_max"),
+            *((F.col(f"{source}{i}") if is_num else none).alias(f"v_{source}") for source in ("mean", "sd", "min", "max")),
         ))
-    moments = wide.select(F.explode(F.array(*per_column)).alias("p")).select("p.*")
+    return df.agg(*aggs).select(F.inline(F.array(*per_column)))
+
+
+def _lower_median(freq: DataFrame, value: str, weight: str, total: DataFrame) -> DataFrame:
+    """Per table and column: the smallest ``value`` with at least half of the weight at or below it."""
+    keys = ["table_name", "column"]
+    cum = running_total(freq, keys, [value], weight, out="_cum")
+    return (cum.join(total, keys, "inner").where(2 * F.col("_cum") >= F.col("_total"))
+            .groupBy(*keys).agg(F.min(value).alias("median")))
+
+
+def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Profile ``columns`` of ``df`` (all columns by default); one row per column."""
+    return profile_tables({"": df.select(*(f"`{c}`" for c in columns)) if columns else df}).drop("table_name")
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Profile every column of several tables, whatever columns each has: one row per table and column, in their order.
+
+    Each table is read once for its moments and once for its values. The values
+    of all tables are then counted together, and so are the medians.
+    """
+    keys = ["table_name", "column"]
+    ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
+
+    def every(part) -> DataFrame:
+        return reduce(DataFrame.unionByName, (part(df, df.columns).select(F.lit(i).alias("table"), F.lit(name).alias("table_name"), "*")
+                                              for i, (name, df) in enumerate(tables.items())))
+
+    # Pass 1: counts and moments.
+    moments = every(_moments)
 
     # Pass 2: value frequencies.
     # Written once to the shared checkpoint folder: three statistics read it.
-    freq = value_frequencies(df, columns).transform(materialize)
-    mode = freq.groupBy("column").agg(
+    freq = every(_cells).groupBy(*keys, "num", "txt").agg(F.count(F.lit(1)).alias("frequency")).transform(materialize)
+    mode = freq.groupBy(*keys).agg(
         F.min(F.struct((-F.col("frequency")).alias("neg"), F.col("txt").isNull().alias("is_null"),
                        F.col("num"), F.col("txt"))).alias("m"),
         F.count(F.lit(1)).alias("groups"),
         F.avg("frequency").alias("f_mean"), F.stddev_samp("frequency").alias("f_sd"),
         F.min("frequency").alias("f_min"), F.max("frequency").alias("f_max"),
         F.min("txt").alias("min_value"), F.max("txt").alias("max_value"),
-    ).select("column", F.col("m.txt").alias("mode"), (-F.col("m.neg")).alias("mode_count"),
+    ).select(*keys, F.col("m.txt").alias("mode"), (-F.col("m.neg")).alias("mode_count"),
              "groups", "f_mean", "f_sd", "f_min", "f_max", "min_value", "max_value")
 
     values = freq.where(F.col("num").isNotNull())
-    value_total = values.groupBy("column").agg(F.sum("frequency").alias("_total"))
+    value_total = values.groupBy(*keys).agg(F.sum("frequency").alias("_total"))
     value_median = _lower_median(values, "num", "frequency", value_total) \
         .withColumnRenamed("median", "v_median")
-    spread = freq.groupBy("column", "frequency").agg(F.count(F.lit(1)).alias("_w"))
-    spread_total = spread.groupBy("column").agg(F.sum("_w").alias("_total"))
+    spread = freq.groupBy(*keys, "frequency").agg(F.count(F.lit(1)).alias("_w"))
+    spread_total = spread.groupBy(*keys).agg(F.sum("_w").alias("_total"))
     freq_median = _lower_median(spread.withColumn("frequency", F.col("frequency").cast("double")),
                                 "frequency", "_w", spread_total).withColumnRenamed("median", "f_median")
 
-    out = (moments.join(mode, "column", "left").join(value_median, "column", "left")
-           .join(freq_median, "column", "left"))
+    out = (moments.join(mode, keys, "left").join(value_median, keys, "left")
+           .join(freq_median, keys, "left"))
     is_num = F.col("kind") == "numeric"
-    result = out.select(
-        "column", "kind", "rows", "non_null",
+    return out.orderBy("table", "position").select(
+        *keys, "kind", "rows", "non_null",
         F.when(is_num, F.col("v_mean")).otherwise(F.col("f_mean")).alias("mean"),
         F.when(is_num, F.col("v_sd")).otherwise(F.col("f_sd")).alias("stddev"),
         F.when(is_num, F.col("v_min")).otherwise(F.col("f_min").cast("double")).alias("min"),
@@ -136,8 +150,6 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         F.when(is_num, F.lit(None)).otherwise(F.col("min_value")).alias("min_value"),
         F.when(is_num, F.lit(None)).otherwise(F.col("max_value")).alias("max_value"),
     )
-    position = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(order[c]))])
-    return result.withColumn("_pos", position[F.col("column")]).orderBy("_pos").drop("_pos")
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str] | None = None,

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchup.operators.profile import PROFILE_COLUMNS, approx_medians, numeric_columns, profile
+from matchup.operators.profile import PROFILE_COLUMNS, approx_medians, numeric_columns, profile, profile_tables
 from matchup.operators.ranking import top_k, top_k_per_group
+from matchup.plans.jobs import ANALYSIS_TABLES, analysis_run
 from matchup.plans.league import League
+from matchup.session import join_path, materialize, work_dir
 from matchup.sources.raw import RawTables
 
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -56,6 +60,16 @@ def player_official_profile(spark: SparkSession, data_dir: str, player: str | No
     return profile(_of_player(League(spark, data_dir), player)).select(*PROFILE_COLUMNS)
 
 
+def org_official_ranking(spark: SparkSession, data_dir: str, org: str | None = None) -> DataFrame:
+    """The ten referees under whom an org wins least; without a code, for the org with the most per-referee rows."""
+    stats = League(spark, data_dir).official_org_stats.transform(materialize)
+    if org is None:
+        most = stats.groupBy("org").count().orderBy(F.desc("count"), "org").first()
+        org = most["org"] if most else None
+    ranked = top_k(stats.where(F.col("org") == org), [F.col("WLpct").asc(), F.col("official_id").asc()], 10)
+    return ranked.select("rank", "org", "official_id", "official_name", "career_team_gp", "WLpct")
+
+
 def org_official_profile(spark: SparkSession, data_dir: str, org: str) -> DataFrame:
     """Profile of an org's per-referee statistics."""
     return profile(League(spark, data_dir).official_org_stats.where(F.col("org") == org)).select(*PROFILE_COLUMNS)
@@ -66,6 +80,33 @@ def profile_file(spark: SparkSession, path: str, columns: list[str] | None = Non
     return profile(spark.read.parquet(path).select(*(columns or ["*"]))).select(*PROFILE_COLUMNS)
 
 
+def profile_stored(spark: SparkSession, tables: Mapping[str, str], columns: Mapping[str, list[str]] | None = None,
+                   player: str | None = None, org: str | None = None) -> DataFrame:
+    """(table_name, then the columns of a profile): every column of several stored tables, profiled together.
+
+    ``tables`` gives each table's name and Parquet folder, ``columns`` the
+    wanted columns of some of them, the others having all. With a ``player`` or
+    an ``org``, compared exactly, only these rows count in tables that have a
+    column ``player_name`` or ``org``; the scan itself leaves out the rest.
+    """
+    chosen = {}
+    for name, path in tables.items():
+        table = spark.read.parquet(path)
+        for column, value in (("player_name", player), ("org", org)):
+            if value is not None and column in table.columns:
+                table = table.where(F.col(column) == value)
+        chosen[name] = table.select(*(columns or {}).get(name, table.columns))
+    return profile_tables(chosen).select("table_name", *PROFILE_COLUMNS)
+
+
+def profile_run(spark: SparkSession, data_dir: str, columns: Mapping[str, list[str]] | None = None,
+                player: str | None = None, org: str | None = None) -> DataFrame:
+    """Profile of the six result tables, which are written first; see ``profile_stored`` for the choices."""
+    folder = work_dir(spark, "profile")
+    analysis_run(spark, data_dir, folder)
+    return profile_stored(spark, {name: join_path(folder, "analysis", name) for name in ANALYSIS_TABLES}, columns, player, org)
+
+
 def lowest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten referee-org pairs whose win rate falls furthest below the org's usual rate."""
     diff = League(spark, data_dir).org_diff

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchup.functions import full_name, is_blank
 from matchup.plans.league import (
     CLEAN_COLUMNS,
+    EXCLUDED_CODES,
     QUARTERS,
     SEASON_AFTER,
     SIDES,
@@ -218,3 +219,25 @@ def duplicate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.struct(*rest)).alias("versions"))
     return (groups.where(F.col("rows") > 1)
             .select(*keys, "rows", (F.col("versions") == 1).alias("identical")))
+
+
+def season_game_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how many clean games are left after each step towards the analysis, and the share that all steps keep.
+
+    The steps need a box score, two league teams, a crew, and two rosters with
+    enough games. Each counts among the games that the one before left.
+    """
+    league = League(spark, data_dir)
+    marks = [league.raw.game.select("game_id", F.lit(True).alias("has_box")).distinct(),
+             league.raw.officials.select("game_id", F.lit(True).alias("has_crew")).distinct(),
+             league.supported.select("game_id", F.lit(True).alias("is_supported"))]
+    games = league.clean.select("game_id", "season", *_CODES)
+    for mark in marks:
+        games = games.join(mark, "game_id", "left")
+    boxed = F.col("has_box").isNotNull()
+    competing = boxed & ~_any([F.col(code).isin(*EXCLUDED_CODES) for code in _CODES])
+    crewed = competing & F.col("has_crew").isNotNull()
+    steps = {"clean_games": F.lit(True), "with_box_score": boxed, "without_exhibition": competing, "with_crew": crewed,
+             "supported": crewed & F.col("is_supported").isNotNull()}
+    counts = games.groupBy("season").agg(*(F.count_if(kept).alias(name) for name, kept in steps.items()))
+    return counts.withColumn("kept_share", F.col("supported") / F.col("clean_games"))
