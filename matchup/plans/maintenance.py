@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchup.operators.sketches import combine, summarise
 from matchup.plans.league import CLEAN_COLUMNS, GAME_COLUMNS, SEASON_AFTER, League
 from matchup.session import ensure_checkpoint_dir, join_path, materialize, work_dir
 from matchup.sources.raw import RawTables
@@ -152,3 +153,28 @@ def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
     df = read_stage(spark, table)
     return df.select(*[F.col(c).cast("int").alias(c) if c == "season" else F.col(c)
                        for c in CLEAN_COLUMNS])
+
+
+# ---------------------------------------------------------------------------
+# Season summaries
+# ---------------------------------------------------------------------------
+
+def store_season_summaries(games: DataFrame, table: str) -> None:
+    """Add summaries of the games' columns to ``table``, one set for each season of ``games``; other seasons stay as they are."""
+    overwrite_partitions(summarise(games, "season").withColumn("part", F.col("season")), table, ["part"])
+
+
+def profile_seasons(spark: SparkSession, table: str, ranges: list[tuple[int, int]]) -> DataFrame:
+    """(first_season, last_season, column, non_null, distinct_values, median) of the games of each range, from the stored summaries alone."""
+    summaries = read_stage(spark, table).drop("part")
+    wanted = F.array(*(F.struct(F.lit(first).alias("first_season"), F.lit(last).alias("last_season")) for first, last in sorted(set(ranges))))
+    inside = F.filter(wanted, lambda r: F.col("season").between(r["first_season"], r["last_season"]))
+    return combine(summaries.select("*", F.inline(inside)), "first_season", "last_season")
+
+
+def season_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medians and distinct counts of the supported games from each season on, from stored season summaries."""
+    table = join_path(work_dir(spark, "season_summaries"), "summaries")
+    store_season_summaries(League(spark, data_dir).supported, table)
+    seasons = sorted(row["part"] for row in read_stage(spark, table).select("part").distinct().collect())
+    return profile_seasons(spark, table, [(season, seasons[-1]) for season in seasons]).drop("last_season")
