@@ -7,13 +7,13 @@ gaps, so their lengths, added up, give each one's span in the original bytes.
 
 A piece of the supported models holds spaces only at its start. Merges then
 never reach across the start of a word, and words can be encoded one by one
-and remembered, with the same result as encoding the whole text.
+and remembered, with the same result as encoding the whole text. A batch of texts
+is cut into words at once, and only its different words are encoded.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2
 
-from matchup.llm.words import parts
+from matchup.llm.words import parts, utf8
 from matchup.session import join_path
 
 SPACE = "▁"
@@ -79,8 +79,9 @@ class Encoder:
         spec.precompiled_charsmap = b""
         self.plain = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.end_id = self.plain.eos_id()
-        self.lengths = np.array([1 if p.type in (p.BYTE, p.CONTROL) else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces])
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+        lengths = np.array([1 if p.type in (p.BYTE, p.CONTROL) else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces])
+        lengths[self.end_id] = 0
+        self.lengths = lengths
         self.remembered: dict[str, list[int]] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray | None]:
@@ -124,24 +125,45 @@ class Encoder:
             found = length, source[at:at + length]
         return found
 
-    def encode(self, text: str) -> list[list[int]]:
-        """Ids of a normalised text, word by word."""
-        words = self.words.findall(text.replace(" ", SPACE))
-        known = self.remembered
-        if new := [w for w in set(words) if w not in known]:
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of normalised texts one after another, each text's with the end id behind them, and how many each text has."""
+        data, at = utf8(pa.array(texts, pa.string()))
+        newline, space = data == 10, data == 32
+        # A word starts at the first of its spaces. A line break is a word of its own.
+        starts = newline | space
+        starts[1:] &= newline[1:] | ~space[:-1]
+        starts[1:] |= newline[:-1]
+        starts[at[:-1][np.diff(at) > 0]] = True
+        starts = np.flatnonzero(starts)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+
+        known, different = self.remembered, words.dictionary.to_pylist()
+        if new := [w for w in different if w not in known]:
             if len(known) + len(new) > REMEMBERED:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, self.plain.encode(new), strict=True))
-        return [known[w] for w in words]
-
-    def spans(self, ids: np.ndarray, origin: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Source bytes (start, end) of the pieces of one text."""
-        ends = np.cumsum(self.lengths[ids])
-        starts = ends - self.lengths[ids]
-        if origin is None:
-            return np.maximum(starts - self.prefix, 0), np.maximum(ends - self.prefix, 0)
-        return origin[starts], origin[ends]
+                new = different
+            known.update(zip(new, self.plain.encode([w.replace(" ", SPACE) for w in new], num_threads=1), strict=True))
+        found = [*(known[w] for w in different), [self.end_id]]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        pieces = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(np.fromiter(chain.from_iterable(found), np.int32)))
+        last = np.searchsorted(starts, at[1:])
+        order = np.insert(words.indices.to_numpy(), last, len(different))
+        ends = np.append(0, np.cumsum(sizes[order]))[np.append(0, last + np.arange(1, len(texts) + 1))]
+        return pieces.take(pa.array(order)).flatten().to_numpy(), np.diff(ends)
+
+    def spans(self, ids: np.ndarray, counts: np.ndarray, sources: np.ndarray, origins: list[np.ndarray | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Source bytes (start, end) of what ``encode`` returns, for texts of ``sources`` bytes; an end id has none, at its text's end."""
+        first = np.append(0, np.cumsum(counts))
+        reach = np.append(0, np.cumsum(self.lengths[ids]))
+        before = np.repeat(reach[first[:-1]], counts)
+        starts, ends = reach[:-1] - before, reach[1:] - before
+        for i, origin in enumerate(origins):
+            if origin is not None:
+                own = slice(first[i], first[i + 1])
+                starts[own], ends[own] = origin[starts[own]] + self.prefix, origin[ends[own]] + self.prefix
+        starts, ends = np.maximum(starts - self.prefix, 0), np.maximum(ends - self.prefix, 0)
+        starts[first[1:] - 1] = ends[first[1:] - 1] = sources
+        return starts, ends
 
 
 def _share(spark: SparkSession, model_file: str):
@@ -169,22 +191,20 @@ def encode_texts(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        last = [[encoder.end_id]] if end else []
         for batch in (part for whole in batches for part in parts(whole, "text")):
-            found, sizes, sides = [], [0], [[], []]
-            for value in batch.column("text"):
-                source = value.as_py() or ""
-                normal, origin = encoder.normalise(source)
-                ids = np.array(list(chain.from_iterable(encoder.encode(normal) + last)), np.int32)
-                found.append(ids)
-                sizes.append(len(ids))
-                if spans:
-                    for side, at in zip(sides, encoder.spans(ids[:len(ids) - end], origin), strict=True):
-                        side += [at, np.full(int(end), len(source.encode()))]
-            offsets = pa.array(np.cumsum(sizes).astype(np.int32))
-            columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x).astype(np.int32))) for x in ([found, *sides] if spans else [found])]
+            normal, origins = zip(*(encoder.normalise(text or "") for text in batch.column("text").to_pylist()), strict=True)
+            ids, counts = encoder.encode(list(normal))
+            found = [ids, *(encoder.spans(ids, counts, np.diff(utf8(batch.column("text"))[1]), origins) if spans else ())]
+            if not end:
+                inside = np.ones(len(ids), bool)
+                inside[np.cumsum(counts) - 1] = False
+                found, counts = [values[inside] for values in found], counts - 1
+            offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+            columns = [pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32))) for values in found]
             if decoded:
-                columns.append(pa.array([processor.decode(ids.tolist()) for ids in found], pa.string()))
+                flat, at = found[0].tolist(), np.cumsum(counts).tolist()
+                texts = [flat[first:last] for first, last in zip([0, *at], at, strict=False)]
+                columns.append(pa.array(processor.decode(texts, num_threads=1), pa.string()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=schema.names)
 
     return source.mapInArrow(run, schema)

@@ -159,12 +159,15 @@ def test_character_map_and_spans():
     proto.normalizer_spec.precompiled_charsmap = proto.FromString(rules).normalizer_spec.precompiled_charsmap
     proto.normalizer_spec.remove_extra_whitespaces = True
     library, own = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString()), pieces.Encoder(proto.SerializeToString())
-    for text in ("", "  ﬁne  Ａ① ", "é ㍿ ▁x", "　a­b\t", "ｶﾞ"):
-        normal, origin = own.normalise(text)
-        ids = [i for word in own.encode(normal) for i in word]
-        assert ids == library.encode(text)
-        if ids:
-            assert list(zip(*own.spans(np.array(ids), origin))) == [(p.begin, p.end) for p in library.encode(text, return_type="proto").pieces]
+    texts = ["", "  ﬁne  Ａ① ", "é ㍿ ▁x", "　a­b\t", "ｶﾞ", "", " \n a\n\n b  \n"]
+    normal, origins = zip(*map(own.normalise, texts), strict=True)
+    ids, counts = own.encode(list(normal))
+    starts, ends = own.spans(ids, counts, np.array([len(text.encode()) for text in texts]), origins)
+    last = np.cumsum(counts)
+    for text, first, end in zip(texts, last - counts, last, strict=True):
+        assert ids[first:end].tolist() == [*library.encode(text), own.end_id]
+        expected = [(p.begin, p.end) for p in library.encode(text, return_type="proto").pieces]
+        assert list(zip(starts[first:end], ends[first:end], strict=True)) == [*expected, (len(text.encode()),) * 2]
 
 
 def test_personal_data(odd):
