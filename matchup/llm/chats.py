@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchup.llm.sequences import let, running, substrings
+
 START, NEXT, END, LINE = "<|im_start|>", "<|im_next|>", "<|im_end|>", "<|line|>"
 LEARNT_ROLE = "assistant"
 
@@ -56,14 +58,9 @@ def format_chats(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
                        F.struct(closing.alias("text"), F.lit(False).alias("learnt"))).cast(piece)
 
     found = found.select("conv_id", F.flatten(F.transform("lines", marked)).alias("pieces"))
-    start = F.lit(0).cast("long")
-    loss = F.aggregate(
-        "pieces", F.struct(start.alias("at"), F.array().cast("array<struct<start: bigint, length: bigint>>").alias("found")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["text"])).alias("at"),
-            F.when(x["learnt"], F.array_append(done["found"], F.struct(done["at"].alias("start"), F.length(x["text"]).cast("long").alias("length"))))
-            .otherwise(done["found"]).alias("found")),
-        lambda done: done["found"])
+    lengths = F.transform("pieces", lambda x: F.length(x["text"]).cast("long"))
+    loss = let(running(lengths, Column.__add__), lambda at: F.filter(F.transform("pieces", lambda x, i: F.when(
+        x["learnt"], F.struct(at[i].alias("start"), (at[i + 1] - at[i]).alias("length")))), lambda x: x.isNotNull()))
     return found.select("conv_id", F.array_join(F.transform("pieces", lambda x: x["text"]), "").alias("formatted"), loss.alias("loss"))
 
 
@@ -81,8 +78,7 @@ def read_turns(formatted: Column) -> Column:
 
 def learnt_text(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, without escapes."""
-    return F.array_join(F.transform(loss, lambda x: unescape(
-        F.substring(formatted, (x["start"] + 1).cast("int"), x["length"].cast("int")))), "")
+    return F.array_join(F.transform(substrings(formatted, loss), unescape), "")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

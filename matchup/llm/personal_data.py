@@ -6,7 +6,8 @@ the matches gives each one's position. Only texts with a match are split.
 
 The patterns use possessive repeats and start where a run of their first
 characters starts (or where the last match ended), so that they take time in
-proportion to the text, however long a run of letters or digits is.
+proportion to the text, however long a run of letters or digits is. Places
+are summed in blocks, so that many matches in one text do too.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchup.llm.sequences import let, running
 from matchup.session import join_path
 
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -88,24 +90,26 @@ CONTEXT_BONUS = 0.1
 
 def find_kind(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind: (kind, start, end, score), characters from 0, end exclusive."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     none = F.array().cast(_SPAN)
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        first = F.greatest(start - CONTEXT_CHARS, F.lit(0).cast("long"))
-        near = F.substring(text, (first + 1).cast("int"), (start - first).cast("int"))
-        score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.context), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(kind.confirm(x["match"]), F.array_append(done["found"], span))
-                        .otherwise(done["found"]).alias("found"))
-
-    gaps = F.split(text, kind.pattern, -1)
-    placed = F.aggregate(F.arrays_zip(gaps.alias("gap"), matches.alias("match")),
-                         F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")),
-                         lambda done, x: F.when(x["match"].isNull(), done).otherwise(add(done, x)), lambda done: done["found"])
-    return F.when(F.exists(matches, kind.confirm), placed).otherwise(none)
+    def place(pairs: Column) -> Column:
+        """Spans of the confirmed matches; each of ``pairs`` is a match and the text between it and the one before."""
+        ends = running(F.transform(pairs, lambda x: (F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).cast("long")), Column.__add__)
+        tails = F.transform(pairs, lambda x: F.substring(F.concat(x["gap"], x["match"]), -CONTEXT_CHARS, CONTEXT_CHARS))
+
+        def span(x: Column, i: Column, ends: Column, tails: Column) -> Column:
+            # A match has two characters or more, so these hold all of the context.
+            earlier = F.slice(tails, F.greatest(i - CONTEXT_CHARS // 2, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT_CHARS // 2)))
+            near = F.substring(F.concat(F.array_join(earlier, ""), x["gap"]), -CONTEXT_CHARS, CONTEXT_CHARS)
+            score = F.lit(kind.score) + F.when(F.lower(near).rlike(kind.context), F.lit(CONTEXT_BONUS)).otherwise(F.lit(0.0))
+            return F.struct(F.lit(kind.name).alias("kind"), (ends[i] + F.length(x["gap"])).alias("start"), ends[i + 1].alias("end"), score.alias("score"))
+
+        return let(ends, lambda ends: let(tails, lambda tails: F.filter(F.transform(pairs, lambda x, i: F.when(
+            x["match"].isNotNull() & kind.confirm(x["match"]), span(x, i, ends, tails))), lambda x: x.isNotNull())))
+
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda matches: F.when(
+        F.exists(matches, kind.confirm),
+        let(F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), matches.alias("match")), place)).otherwise(none))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

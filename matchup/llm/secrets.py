@@ -5,6 +5,9 @@ are one blob. The ledger holds, for each blob, which rules have scanned it
 and what they found. A run scans only the pairs of blob and rule that the
 ledger lacks, then joins the findings back to every document with that text.
 A rule whose pattern changes gets a new version and thereby new pairs.
+
+Patterns start only where a run of their characters starts, or take all of
+it, so that a scan takes time in proportion to the text.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchup.llm.sequences import let, running, substrings
 from matchup.session import join_path, materialize
 
 
@@ -41,7 +45,7 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", 1, r"[0-9a-f]+", 0, 24),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?", 0, 1),
-    Rule("web_token", 1, r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 1),
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]+", 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -113,13 +117,13 @@ def find_secrets(docs: DataFrame, ledger_dir: str | None = None, doc_id: str = "
 
 def redact(text, findings, mark: str = "[secret]"):
     """The column ``text`` with ``mark`` in place of every finding; overlapping ones become one mark."""
-    def add(done, x):
-        at = F.greatest(done["at"], x["start"])
-        between = F.substring(text, (done["at"] + 1).cast("int"), (at - done["at"]).cast("int"))
-        new = F.when(x["start"] >= done["at"], F.lit(mark)).otherwise("")
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["out"], between, new).alias("out"))
-    return F.aggregate(findings, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), add,
-                       lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    def hide(findings, done):
+        """``done`` tells for each finding, and for the end, up to where the text is already written."""
+        between = F.transform(done, lambda at, i: F.struct(at.alias("start"), F.greatest(
+            F.coalesce(F.get(findings, i)["start"], F.length(text)) - at, F.lit(0).cast("long")).alias("length")))
+        return F.array_join(F.transform(substrings(text, between), lambda x, i: F.concat(
+            x, F.when(F.get(findings, i)["start"] >= done[i], F.lit(mark)).otherwise(""))), "")
+    return let(findings, lambda found: let(running(F.transform(found, lambda x: x["end"]), F.greatest), lambda done: hide(found, done)))
 
 
 def span_list(findings):
