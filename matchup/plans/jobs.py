@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchup.functions import org_of, rate
+from matchup.operators.differences import compare_tables
 from matchup.operators.sides import unpivot_sides
 from matchup.plans.league import (
     GAME_COLUMNS,
@@ -38,12 +39,17 @@ from matchup.plans.league import (
     career_difference,
     crews_from_text,
 )
+from matchup.plans.legacy import LegacyLeague
 from matchup.session import ensure_checkpoint_dir, join_path, work_dir
 from matchup.sources.raw import RawTables
 from matchup.sources.stage import read_stage, write_stage
 
 INGEST_TABLES = ("game_write", "ref_write", "player_write", "gbr_write")
 ANALYSIS_TABLES = ("player_stats", "org_stats", "ref_player", "ref_org", "player_diff", "org_diff")
+#: What tells the rows of each result table apart when referees are known by name only.
+RESULT_KEYS = {"player_stats": ("player_name",), "org_stats": ("org",),
+               "ref_player": ("official_name", "player_name"), "player_diff": ("official_name", "player_name"),
+               "ref_org": ("official_name", "org"), "org_diff": ("official_name", "org")}
 
 
 # ---------------------------------------------------------------------------
@@ -248,6 +254,37 @@ def analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return analysis(spark, stage, join_path(base, "analysis"))
 
 
+def legacy_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the six result tables with the legacy arithmetic; the differences are taken from the stored tables."""
+    league = LegacyLeague(spark, data_dir)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        write_stage(df, join_path(out_dir, name))
+        return read_stage(spark, join_path(out_dir, name))
+
+    # Set on the league, whose differences then join what is stored.
+    league.player_stats = store("player_stats", league.player_stats)
+    league.org_stats = store("org_stats", league.org_stats)
+    league.official_player_stats = store("ref_player", league.official_player_stats)
+    league.official_org_stats = store("ref_org", league.official_org_stats)
+    store("player_diff", league.player_diff)
+    store("org_diff", league.org_diff)
+
+
+def compare_stored(spark: SparkSession, first_dir: str, second_dir: str, keys: dict[str, tuple[str, ...]] = RESULT_KEYS) -> DataFrame:
+    """Compare the tables named in ``keys`` as stored in two folders, column by column."""
+    first, second = ({name: read_stage(spark, join_path(folder, name)) for name in keys} for folder in (first_dir, second_dir))
+    return compare_tables(first, second, keys)
+
+
+def result_comparison_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far the legacy figures are from the intended ones: writes both sets of result tables and compares them."""
+    base = out_dir or work_dir(spark, "comparison")
+    legacy_analysis(spark, data_dir, join_path(base, "legacy"))
+    analysis_run(spark, data_dir, base)
+    return compare_stored(spark, join_path(base, "legacy"), join_path(base, "analysis"))
+
+
 def roster_side_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-roster home/away summary of the supported games (the ``gbr_write`` table)."""
     return roster_side_summary(League(spark, data_dir).supported)

@@ -59,6 +59,27 @@ def test_intervals(league):
         assert (r.lower, r.upper) == pytest.approx((r.effect - 1.96 * r.std_error, r.effect + 1.96 * r.std_error))
 
 
+def test_holdout_errors(league):
+    found, games, crew, _ = league
+    games = games.assign(y=games["pts_home"] - games["pts_away"], fold=games["game_id"] % 5)
+    rows = {r.fold: r for r in effects.holdout_errors(found.supported, found.crews).collect()}
+    assert rows.keys() == set(games["fold"])
+    for fold, row in rows.items():
+        own, others = games[games["fold"] == fold], games[games["fold"] != fold]
+        assert (row.games, row.train_games) == (len(own), len(others))
+        for error, known in ((row.error_with, crew), (row.error_without, {})):
+            names, solution, *_ = dense(others, known, margin_features)
+            expected = [sum(x * solution[names[n]] for n, x in [*margin_features(g), *((f"b:{o}", 1.0) for o in known.get(g.game_id, ()))] if n in names)
+                        for g in own.itertuples()]
+            assert error == pytest.approx(((own["y"] - expected) ** 2).mean(), rel=1e-4)
+
+
+def test_holdout_of_one_fold_has_no_errors(league):
+    found = league[0]
+    rows = effects.holdout_errors(found.supported.where("game_id % 5 = 2"), found.crews).collect()
+    assert [(r.fold, r.train_games, r.error_with, r.error_without) for r in rows] == [(2, 0, None, None)]
+
+
 def test_adjusted_org_effects(league):
     found, games, crew, crews = league
     games = games.assign(y=games["pts_home"] - games["pts_away"])
