@@ -32,6 +32,8 @@ MOST_PARTS = 256
 SAMPLE_PER_PART = 128
 #: Edges from each vector in the graph of the sample.
 EDGES = 10
+#: Vectors of the sample that a classifier's error is computed for at once.
+BLOCK_SAMPLE = 2048
 #: Vectors, and queries, that are compared at once.
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 65536
@@ -68,7 +70,8 @@ def neighbour_graph(x: np.ndarray, edges: int) -> np.ndarray:
     for i in range(0, len(x), rows):
         scores = x[i:i + rows] @ x.T
         scores[np.arange(len(scores)), np.arange(i, i + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, edges - 1, axis=1)[:, :edges])
+        # A copy, as a slice would keep the whole block of scores' order in memory.
+        found.append(np.argpartition(-scores, edges - 1, axis=1)[:, :edges].copy())
     return np.vstack(found)
 
 
@@ -105,8 +108,11 @@ def _classifier(x: np.ndarray, shares: np.ndarray, steps: int = 300, rate: float
     weights = np.zeros((x.shape[1] + 1, shares.shape[1]))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        error = _shares(x, weights) - shares
-        slope = np.vstack([x.T @ error, error.sum(axis=0)]) / len(x) + 1e-5 * weights
+        slope = 1e-5 * weights
+        for i in range(0, len(x), BLOCK_SAMPLE):
+            block = x[i:i + BLOCK_SAMPLE]
+            error = _shares(block, weights) - shares[i:i + BLOCK_SAMPLE]
+            slope += np.vstack([block.T @ error, error.sum(axis=0)]) / len(x)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return weights
@@ -130,8 +136,13 @@ def fit_router(sample: np.ndarray, parts: int) -> Router:
         return shares
 
     part = cut_graph(graph, parts)
-    belongs = _classifier(unit, (around(part) + np.eye(parts)[part]) / 2)
-    return Router(belongs, _classifier(unit, around(_shares(unit, belongs).argmax(axis=1))))
+    shares = around(part)
+    shares[np.arange(len(sample)), part] += 1
+    shares /= 2
+    belongs = _classifier(unit, shares)
+    del shares
+    part = np.concatenate([_shares(unit[i:i + BLOCK_SAMPLE], belongs).argmax(axis=1) for i in range(0, len(unit), BLOCK_SAMPLE)])
+    return Router(belongs, _classifier(unit, around(part)))
 
 
 def _assign(router: Router):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -143,3 +144,13 @@ def test_few_vectors(spark):
     assert routing.routed_neighbours(few.limit(1), few.limit(1)).count() == 0
     assert routing.routed_neighbours(few, few.limit(0)).count() == 0
     assert routing.routed_neighbours(few.limit(0), few).count() == 0
+
+
+def test_neighbour_graph_keeps_only_its_edges():
+    points = np.random.default_rng(0).standard_normal((8192, 4))
+    tracemalloc.start()
+    graph = routing.neighbour_graph(points, 10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert graph.shape == (8192, 10) and most < 100e6
+    assert set(graph[5]) == set(np.argsort(-np.where(np.arange(8192) == 5, -np.inf, points @ points[5]))[:10])
