@@ -72,10 +72,18 @@ def roll_up(summary: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     )
 
 
-def attribute(summary: DataFrame, bridge: DataFrame, on: str) -> DataFrame:
+def attribute(summary: DataFrame, bridge: DataFrame, on: str, near: str | None = None) -> DataFrame:
     """Copy each group's summary to every member listed for it in ``bridge``.
 
     The summary is aggregated before the fan-out, so the join multiplies
     summary rows (one per group), never event rows.
+
+    With ``near``, rows are first brought together by this column, each with the
+    list of its group's members, and only then copied. Grouping the copies by
+    ``near`` and other columns moves none of them again. A group's members have
+    to fit in one row, as those of a roster do.
     """
-    return summary.join(bridge, on=on, how="inner")
+    if near is None:
+        return summary.join(bridge, on=on, how="inner")
+    members = bridge.groupBy(on).agg(F.collect_list(F.struct(*(c for c in bridge.columns if c != on))).alias("_members"))
+    return summary.join(members, on=on, how="inner").repartition(near).select(*summary.columns, F.inline("_members"))

@@ -467,13 +467,17 @@ class League:
     def org_stats(self) -> DataFrame:
         return self.org_stats_all.where(F.col("career_team_gp") > ORG_MIN_GAMES)
 
-    @cached_property
-    def official_player_stats(self) -> DataFrame:
+    def official_stats_of(self, pairs: DataFrame) -> DataFrame:
+        """Per official and player, the career statistics of the players in ``pairs`` (player_name, roster)."""
         keys = ["official_id", "official_name", "player_name"]
-        members = attribute(self.official_roster_summary, self.eligible_pairs, "roster")
+        members = attribute(self.official_roster_summary, pairs, "roster", near="official_id")
         return (career_columns(roll_up(members, keys, MEASURES), keys)
                 .where(F.col("career_team_gp") > OFFICIAL_PLAYER_MIN_GAMES))
 
+    @cached_property
+    def official_player_stats(self) -> DataFrame:
+        return self.official_stats_of(self.eligible_pairs)
+
     @cached_property
     def official_org_stats(self) -> DataFrame:
         keys = ["official_id", "official_name", "org"]
