@@ -81,7 +81,7 @@ def official_person_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     people = (seasons.groupBy("person", *DRAFT).agg(F.min("player_name").alias("player_name"), F.sum("gp").alias("gp"))
               .where(F.col("gp") > PLAYER_MIN_GP).drop("gp"))
     rosters = seasons.select("person", "roster").distinct().join(people.select("person"), "person", "left_semi")
-    under = roll_up(attribute(league.official_roster_summary, rosters, "roster"), ["official_id", "official_name", "person"], MEASURES)
+    under = roll_up(attribute(league.official_roster_summary, rosters, "roster", near="official_id"), ["official_id", "official_name", "person"], MEASURES)
     diff = _difference(roll_up(attribute(league.roster_summary, rosters, "roster"), ["person"], MEASURES), under, "person", 0, OFFICIAL_PLAYER_MIN_GAMES)
     return diff.join(people, "person").select("official_id", "official_name", "player_name", *DRAFT, *diff.columns[3:])
 
