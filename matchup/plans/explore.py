@@ -42,11 +42,15 @@ def most_profiled_player(stats: DataFrame) -> DataFrame:
 
 
 def _of_player(league: League, player: str | None) -> DataFrame:
-    """Per-referee rows of one player, by default of the most-profiled one."""
-    stats = league.official_player_stats
-    if player is not None:
-        return stats.where(F.col("player_name") == player)
-    return stats.join(most_profiled_player(stats), "player_name", "left_semi").select(*stats.columns)
+    """Per-referee rows of one player, by default of the most-profiled one.
+
+    The default is found from the counts of games alone. Statistics are then
+    computed for this player only and written once, as a profile reads them twice.
+    """
+    if player is None:
+        found = most_profiled_player(league.official_player_stats).first()
+        player = found.player_name if found else None
+    return materialize(league.official_stats_of(league.eligible_pairs.where(F.col("player_name") == F.lit(player).cast("string"))), "player")
 
 
 def player_official_ranking(spark: SparkSession, data_dir: str, player: str | None = None) -> DataFrame:
