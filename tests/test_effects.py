@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from matchup.operators.ridge import penalised_fits
 from matchup.operators.significance import false_discovery
 from matchup.plans import effects
 from matchup.plans.league import League
@@ -125,3 +127,19 @@ def test_season_consistency(league):
     rows = effects.season_consistency(effects.season_foul_effects(found.supported, found.crews)).collect()
     assert {r.season: (r.officials, r.correlation, r.overall_correlation) for r in rows} == {
         season: (len(own), pytest.approx(correlation(own), abs=1e-4), pytest.approx(correlation(pairs), abs=1e-4)) for season, own in pairs.groupby("season")}
+
+
+def test_fits_to_subsets_are_solved_together(spark):
+    """Each subset's column is its own minimiser, with and without the features named b."""
+    draw, names = np.random.default_rng(1), ["mu", "s:1", "s:2", "b:1", "b:2"]
+    x, y, fold = draw.integers(-2, 3, (30, 5)).astype(float), draw.normal(size=30), np.arange(30) % 2
+    x[:, 0] = 1
+    rows = spark.createDataFrame([(int(k), float(v), list(zip(names, map(float, r), strict=True))) for k, v, r in zip(fold, y, x, strict=True)],
+                                 "fold int, y double, features array<struct<f:string,x:double>>")
+    found = penalised_fits(rows, "y", "features", 2.0, ("mu",), {"even": F.col("fold") == 0, "none": F.col("fold") > 5}, omitted="b:")
+    values = found.toPandas().set_index("feature").reindex(names)
+    for column, used in (("even", 5), ("bare_even", 3)):
+        a, b = x[fold == 0][:, :used], y[fold == 0]
+        expected = np.linalg.solve(a.T @ a + 2 * np.diag([0, 1, 1, 1, 1][:used]), a.T @ b)
+        np.testing.assert_allclose(values[column], np.append(expected, np.zeros(5 - used)), atol=1e-8)
+    assert (values[["none", "bare_none"]] == 0).all(axis=None)
