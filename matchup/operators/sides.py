@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchup.session import materialize, with_numbers
+
 
 def unpivot_sides(games: DataFrame, columns: Mapping[str, tuple[str, str]],
                   carry: Sequence[str] = (), side_col: str = "side") -> DataFrame:
@@ -85,5 +87,25 @@ def attribute(summary: DataFrame, bridge: DataFrame, on: str, near: str | None =
     """
     if near is None:
         return summary.join(bridge, on=on, how="inner")
-    members = bridge.groupBy(on).agg(F.collect_list(F.struct(*(c for c in bridge.columns if c != on))).alias("_members"))
-    return summary.join(members, on=on, how="inner").repartition(near).select(*summary.columns, F.inline("_members"))
+    columns = [c for c in bridge.columns if c != on]
+    members = bridge.groupBy(on).agg(F.collect_list(F.struct(*columns)).alias("_members")).select(
+        on, *(F.col("_members")[c].alias(f"_{i}") for i, c in enumerate(columns)))
+    lists = [F.col(f"_{i}") for i in range(len(columns))]
+    # Counts beside counts and sums beside sums take less room when a row is compressed.
+    alike = [c for c, _ in sorted(summary.dtypes, key=lambda column: column[1])]
+    # The copies take many times the room of the rows moved, so these aren't merged into fewer tasks.
+    parts = int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = summary.join(members, on=on, how="inner").select(*alike, *lists).repartition(parts, near)
+    return moved.select(*summary.columns, F.inline(F.arrays_zip(*lists)).alias(*columns))
+
+
+def numbered(bridge: DataFrame, member: str, number: str = "member") -> tuple[DataFrame, DataFrame]:
+    """``bridge`` with a number in place of each ``member``, and the table (number, member) to name them again.
+
+    ``attribute`` moves every group's members once for each of its summary rows.
+    As numbers they take a fraction of the room that names do. A null member has a number too.
+    """
+    bridge = materialize(bridge, "members")
+    names = materialize(with_numbers(bridge.select(member).distinct(), number), "names")
+    same = bridge[member].eqNullSafe(names[member])
+    return bridge.join(names, same).select(number, *(bridge[c] for c in bridge.columns if c != member)), names

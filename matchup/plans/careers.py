@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchup.functions import org_of, roster_key, season_start
 from matchup.operators.dedup import drop_incomplete
 from matchup.operators.resampling import share_difference_interval
-from matchup.operators.sides import attribute, roll_up, unpivot_sides
+from matchup.operators.sides import attribute, numbered, roll_up, unpivot_sides
 from matchup.plans.league import (
     MEASURES,
     OFFICIAL_ORG_MIN_GAMES,
@@ -81,7 +81,9 @@ def official_person_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     people = (seasons.groupBy("person", *DRAFT).agg(F.min("player_name").alias("player_name"), F.sum("gp").alias("gp"))
               .where(F.col("gp") > PLAYER_MIN_GP).drop("gp"))
     rosters = seasons.select("person", "roster").distinct().join(people.select("person"), "person", "left_semi")
-    under = roll_up(attribute(league.official_roster_summary, rosters, "roster", near="official_id"), ["official_id", "official_name", "person"], MEASURES)
+    members, names = numbered(rosters, "person")
+    under = roll_up(attribute(league.official_roster_summary, members, "roster", near="official_id"), ["official_id", "official_name", "member"], MEASURES)
+    under = under.where(F.col("games") > OFFICIAL_PLAYER_MIN_GAMES).join(names, "member")
     diff = _difference(roll_up(attribute(league.roster_summary, rosters, "roster"), ["person"], MEASURES), under, "person", 0, OFFICIAL_PLAYER_MIN_GAMES)
     return diff.join(people, "person").select("official_id", "official_name", "player_name", *DRAFT, *diff.columns[3:])
 

@@ -39,7 +39,7 @@ from matchup.functions import (
     season_start,
 )
 from matchup.operators.dedup import drop_incomplete, smallest_per_key
-from matchup.operators.sides import additive_summary, attribute, roll_up, unpivot_sides
+from matchup.operators.sides import additive_summary, attribute, numbered, roll_up, unpivot_sides
 from matchup.session import ensure_checkpoint_dir, materialize, tune_session
 from matchup.sources.raw import RawTables
 
@@ -469,10 +469,11 @@ class League:
 
     def official_stats_of(self, pairs: DataFrame) -> DataFrame:
         """Per official and player, the career statistics of the players in ``pairs`` (player_name, roster)."""
-        keys = ["official_id", "official_name", "player_name"]
-        members = attribute(self.official_roster_summary, pairs, "roster", near="official_id")
-        return (career_columns(roll_up(members, keys, MEASURES), keys)
-                .where(F.col("career_team_gp") > OFFICIAL_PLAYER_MIN_GAMES))
+        keys = ["official_id", "official_name"]
+        ensure_checkpoint_dir(self.spark)
+        members, names = numbered(pairs, "player_name")
+        under = roll_up(attribute(self.official_roster_summary, members, "roster", near="official_id"), [*keys, "member"], MEASURES)
+        return career_columns(under.where(F.col("games") > OFFICIAL_PLAYER_MIN_GAMES).join(names, "member"), [*keys, "player_name"])
 
     @cached_property
     def official_player_stats(self) -> DataFrame:

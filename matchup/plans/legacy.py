@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from matchup.functions import full_name, org_of, paired_record, rate, record_label, roster_key
 from matchup.functions.columns import season_start
 from matchup.operators.dedup import drop_incomplete
-from matchup.operators.sides import attribute
+from matchup.operators.sides import attribute, numbered
 from matchup.plans.league import (
     BOX_COLUMNS,
     EXCLUDED_CODES,
@@ -220,9 +220,10 @@ class LegacyLeague:
 
     @cached_property
     def official_player_stats(self) -> DataFrame:
-        fanned = attribute(self.official_roster_totals, self.members, "roster", near="official_name")
-        return (legacy_career(fanned, ["official_name", "player_name"])
-                .where(F.col("career_team_gp") > OFFICIAL_PLAYER_MIN_GAMES))
+        members, names = numbered(self.members, "player_name")
+        fanned = attribute(self.official_roster_totals, members, "roster", near="official_name")
+        career = legacy_career(fanned, ["official_name", "member"]).where(F.col("career_team_gp") > OFFICIAL_PLAYER_MIN_GAMES)
+        return career.join(names, "member").select("official_name", "player_name", *career.columns[2:])
 
     @cached_property
     def org_diff(self) -> DataFrame:

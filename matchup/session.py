@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -109,3 +110,14 @@ def materialize(df, name: str = "stage"):
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_numbers(df, name: str):
+    """``df`` with a column ``name`` that numbers its rows from 0 on, with few gaps; write it before reading it twice.
+
+    An id that grows within a partition holds the partition above its 33 lowest
+    bits. Counting across partitions instead keeps the numbers short.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.monotonically_increasing_id()
+    return df.repartition(parts).withColumn(name, (row.bitwiseAND(F.lit((1 << 33) - 1)) * parts + F.shiftright(row, 33)).cast("int"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from matchup.operators.sides import attribute
+from matchup.operators.sides import attribute, numbered
 
 
 def test_members_are_copied_after_the_shuffle(spark):
@@ -17,3 +17,15 @@ def test_members_are_copied_after_the_shuffle(spark):
     plans = [df._jdf.queryExecution().sparkPlan().toString() + df._jdf.queryExecution().executedPlan().toString() for df in rolled]
     by_player = [any("Exchange" in line and "player" in line for line in plan.splitlines()) for plan in plans]
     assert by_player == [True, False]
+
+
+def test_members_are_moved_as_numbers(spark):
+    """Numbers take the place of names until the sums are made, with repeated and missing members kept."""
+    summary = spark.createDataFrame([(1, "a", 2), (1, "b", 3), (2, "a", 5), (2, "c", 7)], "official bigint, roster string, games bigint")
+    bridge = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), ("b", "x"), ("b", None), ("d", "z")], "roster string, player string")
+    members, names = numbered(bridge, "player")
+    copies = attribute(summary, members, "roster", near="official")
+    assert dict(members.dtypes) == {"roster": "string", "member": "int"} and copies.columns == ["official", "roster", "games", "member"]
+    rolled = copies.groupBy("official", "member").agg(F.sum("games").alias("games")).join(names, "member").select("official", "player", "games")
+    assert sorted(map(tuple, rolled.collect()), key=str) == sorted([(1, "x", 5), (1, "y", 4), (1, None, 3), (2, "x", 5), (2, "y", 10)], key=str)
+    assert sorted(r.member for r in names.collect())[-1] < 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
