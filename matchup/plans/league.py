@@ -276,9 +276,18 @@ def roster_summary(sides: DataFrame) -> DataFrame:
     return additive_summary(sides, ["roster"], MEASURES)
 
 
-def official_roster_summary(sides: DataFrame, crews: DataFrame) -> DataFrame:
-    """Additive summary per (official, roster) over the games that official worked."""
+def official_roster_summary(sides: DataFrame, crews: DataFrame, near: str | None = None) -> DataFrame:
+    """Additive summary per (official, roster) over the games that official worked.
+
+    With ``near``, rows are brought together by this column as they are and
+    summarized there. A referee meets most rosters once or twice, so combining
+    rows before they move would only widen them: each measure becomes a sum and
+    a count.
+    """
     rows = sides.join(crews.select("game_id", "official_id", "official_name"), "game_id", "inner")
+    if near is not None:
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.select("official_id", "official_name", "roster", "side", "result", *MEASURES).repartition(parts, near)
     return additive_summary(rows, ["official_id", "official_name", "roster"], MEASURES)
 
 
@@ -435,7 +444,7 @@ class League:
 
     @cached_property
     def official_roster_summary(self) -> DataFrame:
-        return official_roster_summary(self.sides, self.stat_crews)
+        return official_roster_summary(self.sides, self.stat_crews, near="official_id")
 
     @cached_property
     def eligible_pairs(self) -> DataFrame:
