@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchup.operators.ridge import penalised_fits
+from matchup.operators.ridge import BLOCK, conjugate_gradients, penalised_fits
 from matchup.operators.significance import false_discovery
 from matchup.plans import effects
 from matchup.plans.league import League
@@ -143,3 +143,18 @@ def test_fits_to_subsets_are_solved_together(spark):
         expected = np.linalg.solve(a.T @ a + 2 * np.diag([0, 1, 1, 1, 1][:used]), a.T @ b)
         np.testing.assert_allclose(values[column], np.append(expected, np.zeros(5 - used)), atol=1e-8)
     assert (values[["none", "bare_none"]] == 0).all(axis=None)
+
+
+def test_equations_over_several_ranges_of_features(spark):
+    """Features 0, 3, 6 ... of two systems, each linked with its neighbours and with feature 0, which is far from most."""
+    n = BLOCK + 40
+    draw = np.random.default_rng(2)
+    at, y = np.arange(n) * 3, draw.normal(size=(2, n))
+    dense_gram = np.diag(np.full(n, 4.0)) + np.diag(np.full(n - 1, -1.0), 1) + np.diag(np.full(n - 1, -1.0), -1)
+    dense_gram[0, 2:] = dense_gram[2:, 0] = 0.01
+    i, j = dense_gram.nonzero()
+    gram = spark.createDataFrame(pd.DataFrame({"fi": at[i], "fj": at[j], "a": dense_gram[i, j], "b": 2 * dense_gram[i, j]}))
+    found = conjugate_gradients(gram, spark.createDataFrame(pd.DataFrame({"fi": at, "a": y[0], "b": y[1]})), ["a", "b"])
+    values = found.toPandas().set_index("f")
+    assert values.index.is_unique and (values.drop(index=at) == 0).all(axis=None)
+    np.testing.assert_allclose(values.loc[at].to_numpy().T, np.linalg.solve(dense_gram, y.T).T / [[1], [2]], atol=1e-8)
